@@ -8,7 +8,7 @@ anything joins it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions import text as T
@@ -36,11 +36,12 @@ def distinct_records(feed_rows: DataFrame) -> DataFrame:
 
 
 def record_width_histogram(feed_rows: DataFrame) -> DataFrame:
-    """(file_id, n_cells, n): how many distinct records of each width a landing holds."""
+    """(file_id, n_cells, n, max_line): distinct records of each width a landing holds, and the
+    largest line number among them."""
     return (feed_rows.select("file_id", "line_no", F.size("cells").alias("n_cells"))
             .distinct()
             .groupBy("file_id", "n_cells")
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(F.count(F.lit(1)).alias("n"), F.max("line_no").alias("max_line")))
 
 
 def _positions(header) -> dict:
@@ -57,7 +58,7 @@ def file_profile(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Every landing with its load status, record counts, staging target and column positions.
 
     Columns: file_id, path, file_name, arrived_at, produced_at, header, width, status,
-    table_name, n_records, n_short, replaced, title_pos, count_pos, tail_pos.
+    table_name, n_records, n_short, replaced, max_line, title_pos, count_pos, tail_pos.
     """
     files = feed_files.select(
         "file_id", "path", "file_name", "arrived_at", "produced_at", "header",
@@ -68,7 +69,8 @@ def file_profile(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
              .groupBy("file_id")
              .agg(F.sum("n").alias("n_records"),
                   F.sum(F.when(F.col("n_cells") < F.col("width"), F.col("n")).otherwise(0)).alias("n_short"),
-                  F.max("n_cells").alias("max_cells")))
+                  F.max("n_cells").alias("max_cells"),
+                  F.max("max_line").alias("max_line")))
 
     name = F.col("file_name")
     status = (
@@ -86,17 +88,16 @@ def file_profile(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
                .withColumn("status", status)
                .withColumn("table_name", F.when(F.col("status") == LOADED, T.staging_table_name(name))))
 
-    # A landing is replaced when a later loaded landing of the same path exists. The latest
-    # loaded landing per path is a small aggregate joined back on path.
-    order_key = F.struct("arrived_at", "file_id")
-    latest = (profile.where(F.col("status") == LOADED)
-              .groupBy("path").agg(F.max(order_key).alias("latest_loaded")))
+    # A landing is replaced when a later loaded landing of the same path exists: a window over
+    # the per-landing rows of each path (never over records), looking at the following rows.
+    later = (Window.partitionBy("path").orderBy("arrived_at", "file_id")
+             .rowsBetween(1, Window.unboundedFollowing))
+    replaced = F.coalesce(F.max((F.col("status") == LOADED).cast("int")).over(later) == 1, F.lit(False))
     positions = _positions(F.col("header"))
-    return (profile.join(latest, "path", "left")
-            .select("file_id", "path", "file_name", "arrived_at", "produced_at", "header", "width",
-                    "status", "table_name", "n_records", "n_short",
-                    F.coalesce(order_key < F.col("latest_loaded"), F.lit(False)).alias("replaced"),
-                    *[c.alias(k) for k, c in positions.items()]))
+    return profile.select("file_id", "path", "file_name", "arrived_at", "produced_at", "header", "width",
+                          "status", "table_name", "n_records", "n_short", replaced.alias("replaced"),
+                          F.coalesce("max_line", F.lit(0)).alias("max_line"),
+                          *[c.alias(k) for k, c in positions.items()])
 
 
 def feed_load_audit(profile: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions import text as T
 from feedhouse.operators.audit import LOADED, distinct_records, loaded_files
-from feedhouse.operators.records import FILE_COLUMNS, packed_related, raw_count, raw_title
+from feedhouse.operators.records import attach_files, packed_related, raw_count, raw_title
 
 
 def daily_feed_volume(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
@@ -22,8 +22,8 @@ def daily_feed_volume(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_landings"),
         F.count_if(F.col("status") == LOADED).alias("n_loaded"),
         F.sum(F.when(F.col("status") == LOADED, F.col("n_records")).otherwise(0)).cast("bigint").alias("n_records"))
-    files = loaded_files(profile).select("file_id", "arrived_at", "title_pos")
-    titles = (feed_rows.select("file_id", "cells").join(files, "file_id")
+    files = loaded_files(profile).select("file_id", "arrived_at", "title_pos", "max_line")
+    titles = (attach_files(feed_rows.select("file_id", "line_no", "cells"), files)
               .select(day.alias("arrival_date"), T.clean_title(raw_title()).alias("title"))
               .distinct()
               .groupBy("arrival_date").agg(F.count(F.lit(1)).alias("n_titles")))
@@ -83,8 +83,8 @@ def redelivered_files(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
 
 def title_first_seen(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Per cleaned title: the earliest loaded landing holding it and how many landings do."""
-    files = loaded_files(profile).select("file_id", "arrived_at", "title_pos")
-    per_landing = (feed_rows.select("file_id", "cells").join(files, "file_id")
+    files = loaded_files(profile).select("file_id", "arrived_at", "title_pos", "max_line")
+    per_landing = (attach_files(feed_rows.select("file_id", "line_no", "cells"), files)
                    .select(T.clean_title(raw_title()).alias("title"), "file_id", "arrived_at")
                    .distinct())
     first = F.min(F.struct("arrived_at", "file_id"))
@@ -96,8 +96,9 @@ def title_first_seen(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
 
 def feed_header_map(profile: DataFrame) -> DataFrame:
     """Each header cell of loaded landings with its normalised name and tail flag."""
-    cells = loaded_files(profile).select("file_id", F.posexplode("header").alias("position", "raw_header"))
-    return cells.select("file_id", F.col("position").cast("int"), "raw_header",
+    cells = loaded_files(profile).select("file_id", "max_line",
+                                         F.posexplode("header").alias("position", "raw_header"))
+    return cells.select("file_id", F.col("position").cast("int"), "raw_header", "max_line",
                         T.header_name("raw_header", "position").alias("name"),
                         T.is_tail_header("raw_header").alias("is_tail"))
 
@@ -110,8 +111,8 @@ def infer_column_types(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
     no value is 'double'.
     """
     columns = (feed_header_map(profile).where(~F.col("is_tail"))
-               .select("file_id", "position", "name"))
-    recs = distinct_records(feed_rows).join(columns, "file_id")
+               .select("file_id", "position", "name", "max_line"))
+    recs = attach_files(distinct_records(feed_rows), columns)
     value = T.na_to_null(F.get(F.col("cells"), F.col("position")))
     trimmed = T.trim_whitespace(value)
     cells = recs.select("file_id", "name", value.isNull().alias("is_null"),
@@ -193,8 +194,8 @@ def approx_distinct_titles(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def loaded_counts(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """(table_name, value): the parsed count cell of every distinct record of loaded landings."""
-    files = loaded_files(profile).select("file_id", "table_name", "count_pos")
-    return (distinct_records(feed_rows).join(files, "file_id")
+    files = loaded_files(profile).select("file_id", "table_name", "count_pos", "max_line")
+    return (attach_files(distinct_records(feed_rows), files)
             .select("table_name", T.parse_whole_number(raw_count()).alias("value"))
             .where(F.col("value").isNotNull()))
 
@@ -213,8 +214,8 @@ def top_related_occurrences(profile: DataFrame, feed_rows: DataFrame, k: int = 2
 
     Counting is exact (a map-side combined count per element), which satisfies any error bound.
     """
-    files = loaded_files(profile).select("file_id", "tail_pos")
-    occurrences = (distinct_records(feed_rows).join(files, "file_id")
+    files = loaded_files(profile).select("file_id", "tail_pos", "max_line")
+    occurrences = (attach_files(distinct_records(feed_rows), files)
                    .select(F.explode(packed_related()).alias("related_title")))
     counts = occurrences.groupBy("related_title").agg(F.count(F.lit(1)).alias("n_est"))
     return counts.orderBy(F.col("n_est").desc(), F.col("related_title")).limit(k)

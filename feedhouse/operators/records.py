@@ -1,9 +1,10 @@
 """Record-level extraction: each feed record's title, count and related-title list.
 
-Records are joined to the small per-landing dimension (``file_profile``) on ``file_id`` to learn
-where the title, count and tail columns sit in that file; everything else is column
-expressions. The join is left to the planner: AQE broadcasts the dimension when its measured
-size allows and otherwise splits a hot landing's partition (skew join).
+Records are joined to the per-landing dimension (``file_profile``) to learn where the title,
+count and tail columns sit in that file; everything else is column expressions. The join key
+is (file_id, block of line numbers), so even a landing holding a large share of all records
+spreads over many partitions; AQE still broadcasts the dimension when its measured size is
+small enough.
 """
 
 from __future__ import annotations
@@ -15,7 +16,19 @@ from feedhouse.functions import text as T
 from feedhouse.operators.audit import loaded_files
 
 FILE_COLUMNS = ["file_id", "file_name", "table_name", "arrived_at", "replaced", "width",
-                "title_pos", "count_pos", "tail_pos"]
+                "title_pos", "count_pos", "tail_pos", "max_line"]
+
+# Records are joined to their landing on (file_id, line block): a landing's row is repeated
+# once per block of this many line numbers, so one huge landing is spread over many join
+# partitions (and tasks) instead of one, without depending on runtime skew handling.
+LINE_BLOCK = 1 << 20
+
+
+def attach_files(rows: DataFrame, files: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
+    """Join records to landing columns (``files`` must carry file_id and max_line)."""
+    blocks = files.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor(F.col("max_line") / block))))
+    keyed = rows.withColumn("_block", F.floor(F.col("line_no") / block))
+    return keyed.join(blocks, ["file_id", "_block"]).drop("_block", "max_line")
 
 
 def raw_title(cells="cells", position="title_pos"):
@@ -44,7 +57,7 @@ def loaded_records(profile: DataFrame, feed_rows: DataFrame, include_replaced: b
     if distinct:
         rows = rows.distinct()
     files = loaded_files(profile, include_replaced).select(*FILE_COLUMNS)
-    return rows.join(files, "file_id")
+    return attach_files(rows, files)
 
 
 def record_fields(records: DataFrame) -> DataFrame:
@@ -94,9 +107,9 @@ def quarantine_bad_records(profile: DataFrame, feed_rows: DataFrame) -> DataFram
     'long_record' applies to any landing with a header; the other reasons only to loaded
     landings: 'short_record', 'bad_count', 'count_over_int' and 'no_title'.
     """
-    cols = ["file_id", "status", "width", "title_pos", "count_pos"]
+    cols = ["file_id", "status", "width", "title_pos", "count_pos", "max_line"]
     rows = feed_rows.select("file_id", "line_no", "cells").distinct()
-    recs = rows.join(profile.where(F.col("width").isNotNull()).select(*cols), "file_id")
+    recs = attach_files(rows, profile.where(F.col("width").isNotNull()).select(*cols))
     n = F.size("cells")
     loaded = F.col("status") == "loaded"
     cnt = raw_count()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.operators.audit import loaded_files
-from feedhouse.operators.records import FILE_COLUMNS, packed_related, raw_count, raw_title
+from feedhouse.operators.records import FILE_COLUMNS, attach_files, packed_related, raw_count, raw_title
 from feedhouse.functions import text as T
 
 STAGED_COLUMNS = ["table_name", "source_file", "title", "pdl_count", "top_related_titles"]
@@ -27,11 +27,15 @@ def stage_records(records: DataFrame, keys=("table_name", "file_name", "file_id"
     parsed count of the group's lowest line_no (null if that cell does not parse);
     top_related_titles is the sorted distinct union of the group's related lists ([] if none).
     """
-    exploded = records.select(
+    # Title and count are computed in a projection below the explode; expressions placed next
+    # to a generator in one select would be evaluated once per generated row instead.
+    fields = records.select(
         *keys, "line_no",
         T.clean_title(raw_title()).alias("title"),
         T.parse_whole_number(raw_count()).alias("pdl_count"),
-        F.explode_outer(packed_related()).alias("related_title"))
+        packed_related().alias("related"))
+    exploded = fields.select(*keys, "line_no", "title", "pdl_count",
+                             F.explode_outer("related").alias("related_title"))
     return (exploded.groupBy(*keys, "title")
             .agg(F.min_by("pdl_count", "line_no").alias("pdl_count"),
                  F.array_sort(F.collect_set("related_title")).alias("top_related_titles")))
@@ -44,7 +48,7 @@ def stage_title_feed(profile: DataFrame, feed_rows: DataFrame, with_file: bool =
     arrived_at with ``with_file=True``).
     """
     files = loaded_files(profile, include_replaced=False).select(*FILE_COLUMNS)
-    records = feed_rows.select("file_id", "line_no", "cells").join(files, "file_id")
+    records = attach_files(feed_rows.select("file_id", "line_no", "cells"), files)
     staged = stage_records(records).withColumnRenamed("file_name", "source_file")
     if with_file:
         staged = staged.join(files.select("file_id", "arrived_at"), "file_id")

@@ -37,7 +37,7 @@ def title_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_header_map(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised column names of every loaded landing's header cells."""
-    return profiling.feed_header_map(profile(spark, folder))
+    return profiling.feed_header_map(profile(spark, folder)).drop("max_line")
 
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +79,12 @@ def approx_top_related_titles(spark: SparkSession, folder: str) -> DataFrame:
 def sample_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """A one-percent Bernoulli sample of distinct loaded records."""
     return profiling.sample_records(profile(spark, folder), feed.feed_rows(spark, folder))
+
+
+def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of distinct cleaned titles whose 3-shingle Jaccard similarity is at least 0.8."""
+    from feedhouse.operators.similarity import near_duplicates
+    from feedhouse.functions.text import NO_DATA
+
+    titles = staged(spark, folder).where(F.col("title") != NO_DATA).select("title").distinct()
+    return near_duplicates(titles)

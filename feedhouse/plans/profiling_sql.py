@@ -91,3 +91,17 @@ e AS (SELECT source_file, title, unnest(top_related_titles) AS el FROM stage)
 SELECT a.el AS related_a, b.el AS related_b, count(*) AS n_rows
 FROM e a JOIN e b ON a.source_file = b.source_file AND a.title = b.title AND a.el < b.el
 GROUP BY a.el, b.el HAVING count(*) >= 3"""
+
+NEAR_DUPLICATE_TITLES_SQL = f"""WITH {FEED_PROFILE_CTES},
+t AS (SELECT DISTINCT title FROM stage WHERE title <> 'no data'),
+s AS (SELECT title, CASE WHEN length(title) < 3 THEN [title]
+                         ELSE list_distinct(list_transform(range(1, length(title) - 1), lambda i: substr(title, i, 3)))
+                    END AS sh FROM t),
+tok AS (SELECT title, unnest(sh) AS tk, len(sh) AS n FROM s),
+cand AS (SELECT DISTINCT a.title AS title_a, b.title AS title_b FROM tok a JOIN tok b
+         ON a.tk = b.tk AND a.title < b.title AND 5 * b.n >= 4 * a.n AND 5 * a.n >= 4 * b.n),
+j AS (SELECT c.title_a, c.title_b,
+        len(list_intersect(sa.sh, sb.sh)) AS i,
+        len(sa.sh) + len(sb.sh) - len(list_intersect(sa.sh, sb.sh)) AS u
+      FROM cand c JOIN s sa ON sa.title = c.title_a JOIN s sb ON sb.title = c.title_b)
+SELECT title_a, title_b, i::DOUBLE / u AS similarity FROM j WHERE 5 * i >= 4 * u"""
