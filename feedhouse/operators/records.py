@@ -78,6 +78,17 @@ def clean_titles(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
     return counts.select("raw_title", T.clean_title(F.col("raw_title")).alias("title"), "n_records")
 
 
+def current_titles(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """(title): distinct cleaned titles, other than 'no data', of the current loaded landings.
+
+    These are exactly the titles staging produces; each distinct raw cell is cleaned once.
+    """
+    recs = loaded_records(profile, feed_rows, include_replaced=False)
+    raw = recs.select(raw_title().alias("raw_title")).distinct()
+    return (raw.select(T.clean_title(F.col("raw_title")).alias("title"))
+            .where(F.col("title") != T.NO_DATA).distinct())
+
+
 def pack_related_titles(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """One row per distinct loaded record with its cleaned related-title list."""
     recs = loaded_records(profile, feed_rows, distinct=True)

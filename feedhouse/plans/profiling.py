@@ -84,7 +84,6 @@ def sample_feed_records(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of distinct cleaned titles whose 3-shingle Jaccard similarity is at least 0.8."""
     from feedhouse.operators.similarity import near_duplicates
-    from feedhouse.functions.text import NO_DATA
+    from feedhouse.operators.records import current_titles
 
-    titles = staged(spark, folder).where(F.col("title") != NO_DATA).select("title").distinct()
-    return near_duplicates(titles)
+    return near_duplicates(current_titles(profile(spark, folder), feed.feed_rows(spark, folder)))
