@@ -59,19 +59,19 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(verts: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(verts: DataFrame, edges: DataFrame) -> DataFrame:
     """(title, component, size): component is the smallest title in the undirected component.
 
     Minimum-label propagation with pointer jumping: each round a vertex takes the smallest
-    label among itself and its neighbours, then the label of its label. Rounds stop when no
-    label changes.
+    label among itself and its neighbours, then the label of its label. Labels only fall, so the
+    rounds end, which they do when no label changes.
     """
     und = (edges.select("src", "dst")
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .where(F.col("src") != F.col("dst")).distinct())
     und = _checkpoint(und)
     labels = _checkpoint(verts.select(F.col("title").alias("v"), F.col("title").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (und.join(labels.withColumnRenamed("v", "src"), "src")
                            .select(F.col("dst").alias("v"), "label"))
         step = (labels.unionByName(from_neighbours)
