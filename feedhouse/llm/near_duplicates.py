@@ -8,8 +8,8 @@ probability equal to their weighted Jaccard similarity, and only darts below a t
 ln(COORDINATES) / size are ever thrown, so long documents cost little more than their words.
 
 Documents that agree in a band of coordinates meet in a bucket. Exact copies are one text from the
-start, members of a bucket are compared with a leader instead of with each other, and what remains
-apart within a bucket is compared across groups only. All comparisons are exact.
+start, and members of a bucket are compared with its leaders instead of with each other. All
+comparisons are exact.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # a pair at the similarity of 0.8 meets with probability 0.99995
 COORDINATES = BANDS * ROWS
-LEADERS = 5          # orders in which the bands pick their leaders
+LEADERS = 4          # of each bucket
 CACHED_WORDS = 200_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -68,48 +68,55 @@ def unit_elements(text: str, hashes: dict[str, int]) -> np.ndarray:
     return np.where(occurrence == 0, runs, _mix(runs + occurrence.astype(np.uint64) * _ODD))
 
 
-def dart_signature(elements: np.ndarray) -> np.ndarray:
-    """The earliest dart (its 64-bit id) of each coordinate."""
-    limit = (np.log(COORDINATES) + 2) * COORDINATES / len(elements)
-    while True:
-        ranks, darts = [], []
-        active, rank, thrown = elements, np.zeros(len(elements)), 0
-        steps = int(np.ceil(limit))
+def dart_signatures(elements: list[np.ndarray]) -> np.ndarray:
+    """For each set of elements the earliest dart (its 64-bit id) of each coordinate."""
+    sizes = np.array([len(e) for e in elements])
+    signatures = np.zeros((len(elements), COORDINATES), np.uint64)
+    filled = np.zeros(signatures.shape, bool)
+    limits = (np.log(COORDINATES) + 2) * COORDINATES / sizes
+    todo = np.arange(len(elements))
+    while len(todo):
+        owner = np.repeat(todo, sizes[todo])
+        active, limit = np.concatenate([elements[i] for i in todo]), limits[owner]
+        rank, thrown, ranks, darts, places = np.zeros(len(active)), 0, [], [], []
         while len(active):
             # The gaps between an element's darts are exponential, drawn from its hash.
+            steps = max(1, min(64, 4096 // len(active)))
             ids = _mix(active[:, None] + np.arange(thrown + 1, thrown + steps + 1, dtype=np.uint64) * _ODD)
-            at = rank[:, None] + np.cumsum(-np.log((_mix(ids) >> np.uint64(11)).astype(np.float64) * 2.0 ** -53
-                                                   + 2.0 ** -54), axis=1)
-            hit = at < limit
-            ranks.append(at[hit]), darts.append(ids[hit])
-            on = hit[:, -1]
-            active, rank, thrown = active[on], at[on, -1], thrown + steps
-        at, ids = np.concatenate(ranks), np.concatenate(darts)
-        order = np.argsort(-at, kind="stable")
-        signature, filled = np.zeros(COORDINATES, np.uint64), np.zeros(COORDINATES, bool)
-        place = (ids[order] % np.uint64(COORDINATES)).astype(np.int64)
-        signature[place], filled[place] = ids[order], True  # the earliest is written last
-        if filled.all():
-            return signature
-        limit *= 1.5
+            gaps = -np.log(((_mix(ids) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53)
+            at = rank[:, None] + np.cumsum(gaps, axis=1)
+            row, column = np.nonzero(at < limit[:, None])
+            ids_hit = ids[row, column]
+            ranks.append(at[row, column]), darts.append(ids_hit)
+            places.append(owner[row] * COORDINATES + (ids_hit % np.uint64(COORDINATES)).astype(np.int64))
+            on = at[:, -1] < limit
+            active, owner, limit, rank, thrown = active[on], owner[on], limit[on], at[on, -1], thrown + steps
+        order = np.argsort(-np.concatenate(ranks))
+        place = np.concatenate(places)[order]
+        signatures.reshape(-1)[place] = np.concatenate(darts)[order]  # the earliest is written last
+        filled.reshape(-1)[place] = True
+        todo = todo[~filled[todo].all(axis=1)]
+        limits[todo] *= 1.5
+    return signatures
 
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = _WordHashes()
-    salt = np.arange(1, BANDS + 1, dtype=np.uint64)
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.iloc[start:start + 500]
-            elements, bands = [], []
-            for text in part["text"]:
-                units = unit_elements(text, hashes)
-                band = salt.copy()
-                for column in dart_signature(units).reshape(BANDS, ROWS).T:
-                    band = _mix(band * _ODD + column)
-                bands.append(band.view(np.int64))
-                elements.append(np.unique((units >> np.uint64(32)).astype(np.uint32)).view(np.int32))
-            yield pd.DataFrame({"id": part["id"], "size": [len(e) for e in elements], "elements": elements,
-                                "bands": bands})
+        start = 0
+        while start < len(batch):
+            ids, elements, held = [], [], 0
+            while start < len(batch) and held < 100_000:  # texts are taken together as long as they are short
+                units = unit_elements(batch["text"].iat[start], hashes)
+                ids.append(batch["id"].iat[start]), elements.append(units)
+                held, start = held + len(units), start + 1
+            darts = dart_signatures(elements).reshape(len(ids), BANDS, ROWS)
+            bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(ids), BANDS))
+            for j in range(ROWS):
+                bands = _mix(bands * _ODD + darts[:, :, j])
+            short = [np.unique((e >> np.uint64(32)).astype(np.uint32)).view(np.int32) for e in elements]
+            yield pd.DataFrame({"id": ids, "size": [len(e) for e in short], "elements": short,
+                                "bands": list(bands.view(np.int64))})
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -124,37 +131,28 @@ def _similar(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
             .where(F.col("c") >= SIMILARITY * (F.col("n") - F.col("c"))).select("a", "b"))
 
 
-def _close_in_size(a, b):
-    return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
-
-
 def similar_texts(sketches: DataFrame) -> DataFrame:
-    """(id, group): the texts that are linked to others, with the smallest id of their group."""
-    members = stored(sketches.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
-                     .groupBy("bucket", "id").agg(F.first("size").alias("size"), F.first("band").alias("band")))
-    order = F.struct(F.xxhash64("id", F.col("band") % LEADERS).alias("h"), "id", "size")
-    leaders = (members.groupBy("bucket").agg(F.min(order).alias("l"), F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > 1).select("bucket", F.col("l.id").alias("b"), F.col("l.size").alias("size_b")))
-    shared = stored(members.join(leaders, "bucket"))
-    led = stored(shared.where((F.col("id") != F.col("b")) & _close_in_size(F.col("size"), F.col("size_b")))
-                 .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
-    links = stored(_similar(led, sketches))
-    groups = _groups(shared.select("id").distinct(), links)
-
-    # Buckets that still hold several groups: members outside the largest one meet the other groups.
-    rows = shared.select("bucket", "id", "size").join(groups, "id")
-    largest = (rows.groupBy("bucket", "group").count().groupBy("bucket")
-               .agg(F.max(F.struct("count", "group")).alias("m"), F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > 1).select("bucket", F.col("m.group").alias("main")))
-    apart = stored(rows.join(largest, "bucket"))
-    outside = apart.where(F.col("group") != F.col("main")).select(
-        "bucket", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("group").alias("group_x"))
-    across = (outside.join(apart, "bucket")
-              .where((F.col("group") != F.col("group_x")) & _close_in_size(F.col("size"), F.col("size_x")))
-              .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
-              .join(led, ["a", "b"], "left_anti"))
-    more = stored(_similar(stored(across), sketches))
-    return _groups(shared.select("id").distinct(), links.unionByName(more))
+    """(id, group): the texts that share a bucket with others, with the smallest id of their group.
+
+    Among many variants of one text, the least changed ones are close to most others, and they share
+    buckets with most. So each bucket, split into LEADERS parts, is led by the members with the most
+    company in all their buckets, and every member is compared with these leaders: a number of
+    comparisons in proportion to the members, however large a bucket is. In a bucket of up to three
+    members all are compared.
+    """
+    members = stored(sketches.select("id", "size", F.explode("bands").alias("bucket"))
+                     .groupBy("bucket", "id").agg(F.first("size").alias("size")))
+    crowd = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    shared = stored(members.join(crowd, "bucket"))
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    rank = F.struct("company", F.xxhash64("id").alias("h"), "id", "size")
+    leaders = (shared.join(company, "id").groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(LEADERS)).alias("part"))
+               .agg(F.max(rank).alias("l")).select("bucket", F.col("l.id").alias("b"), F.col("l.size").alias("size_b")))
+    smaller, larger = F.least("size", "size_b"), F.greatest("size", "size_b")
+    pairs = stored(shared.join(leaders, "bucket")
+                   .where((F.col("id") != F.col("b")) & (smaller >= SIMILARITY * larger))
+                   .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
+    return _groups(company.select("id"), stored(_similar(pairs, sketches)))
 
 
 def _groups(ids: DataFrame, links: DataFrame) -> DataFrame:
