@@ -62,39 +62,46 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def connected_components(verts: DataFrame, edges: DataFrame) -> DataFrame:
     """(title, component, size): component is the smallest title in the undirected component.
 
-    Minimum-label propagation with pointer jumping: each round a vertex takes the smallest
-    label among itself and its neighbours, then the label of its label. Labels only fall, so the
-    rounds end, which they do when no label changes.
+    Randomised contraction: each round every vertex joins the member of its neighbourhood that comes
+    first in a fresh hash order, and the edges are drawn anew between the joined vertices. Whatever
+    the graph's shape, a constant part of the vertices disappears in each round, so long chains take
+    few rounds and the edge table shrinks fast. It ends when no edge is left.
     """
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct())
-    und = _checkpoint(und)
-    labels = _checkpoint(verts.select(F.col("title").alias("v"), F.col("title").alias("label")))
-    while True:
-        from_neighbours = (und.join(labels.withColumnRenamed("v", "src"), "src")
-                           .select(F.col("dst").alias("v"), "label"))
-        step = (labels.unionByName(from_neighbours)
-                .groupBy("v").agg(F.min("label").alias("label")))
-        jumped = (step.join(step.select(F.col("v").alias("label"), F.col("label").alias("label2")), "label", "left")
-                  .select("v", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        new = _checkpoint(jumped)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("v").alias("title"), F.col("label").alias("component"), "size"))
+    edges = _checkpoint(edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+                        .where(F.col("src") != F.col("dst")).distinct())
+    labels = edges.select(F.explode(F.array("src", "dst")).alias("v")).distinct().withColumn("label", F.col("v"))
+    turn = 0
+    while not edges.isEmpty():
+        turn += 1
+
+        def order(vertex):
+            return F.struct(F.xxhash64(F.lit(turn), F.col(vertex)).alias("h"), F.col(vertex).alias("v"))
+
+        first = F.least(order("src"), order("dst"))
+        joined = (edges.select(F.col("src").alias("v"), first.alias("to"))
+                  .unionByName(edges.select(F.col("dst").alias("v"), first.alias("to")))
+                  .groupBy("v").agg(F.min("to").alias("to")).select("v", F.col("to.v").alias("to")))
+        joined = _checkpoint(joined)
+        labels = _checkpoint(labels.join(joined.select(F.col("v").alias("label"), "to"), "label", "left")
+                             .select("v", F.coalesce("to", "label").alias("label")))
+        edges = _checkpoint(edges.join(joined.select(F.col("v").alias("src"), F.col("to").alias("a")), "src")
+                            .join(joined.select(F.col("v").alias("dst"), F.col("to").alias("b")), "dst")
+                            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+                            .where(F.col("src") != F.col("dst")).distinct())
+    found = labels.groupBy("label").agg(F.min("v").alias("component"), F.count(F.lit(1)).alias("size"))
+    labels = labels.join(found, "label").select(F.col("v").alias("title"), "component", "size")
+    return (verts.select("title").join(labels, "title", "left")
+            .select("title", F.coalesce("component", "title").alias("component"),
+                    F.coalesce("size", F.lit(1)).cast("bigint").alias("size")))
 
 
 def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-9, max_rounds: int = 200, checkpoint_every: int = 5) -> DataFrame:
+             tol: float = 1e-7, checkpoint_every: int = 5) -> DataFrame:
     """(title, score): PageRank with uniform teleport and dangling mass spread over all vertices.
 
-    Power iteration until the largest absolute change of a score is below ``tol`` (scores sum
-    to 1). The dangling mass and the change are one small aggregate per round.
+    Power iteration until no score changes by more than ``tol`` of itself, so the accuracy does not
+    depend on the size of the graph. The dangling mass and the change are one small aggregate per
+    round.
     """
     e = edges.where(F.col("src") != F.col("dst")).distinct()
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -104,7 +111,8 @@ def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85,
                     .select("v", F.coalesce("deg", F.lit(0)).alias("deg")))
     n = v.count()
     rank = _checkpoint(v.select("v", "deg", F.lit(1.0 / n).alias("r")))
-    for i in range(max_rounds):
+    held, i = None, 0
+    while True:
         dangling = rank.where(F.col("deg") == 0).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
         contrib = (e.join(rank.select(F.col("v").alias("src"), "r"), "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") / F.col("deg")).alias("c")))
@@ -113,32 +121,34 @@ def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85,
                        (F.lit((1 - damping) / n) + F.lit(damping)
                         * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("r")))
         new = _checkpoint(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta = new.agg(F.max(F.abs(F.col("r") - F.col("old")))).first()[0]
-        rank = new.select("v", "deg", "r")
-        if delta is not None and delta < tol:
+        change = new.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))).first()[0]
+        if held is not None:
+            held.unpersist()
+        rank, held, i = new.select("v", "deg", "r"), new, i + 1
+        if change is None or change < tol:
             break
     return rank.select(F.col("v").alias("title"), F.col("r").alias("score"))
 
 
-def hop_distance(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def hop_distance(edges: DataFrame, source: str) -> DataFrame:
     """(title, hops): least number of directed edges from ``source``; unreachable titles left out."""
     spark = edges.sparkSession
     e = _checkpoint(edges.select("src", "dst").distinct())
     visited = _checkpoint(spark.createDataFrame([(source, 0)], "title string, hops int"))
     frontier = visited
-    for hop in range(1, max_rounds + 1):
+    hop = 0
+    while not frontier.isEmpty():
+        hop += 1
         reached = (frontier.select(F.col("title").alias("src")).join(e, "src")
                    .select(F.col("dst").alias("title")).distinct()
                    .join(visited, "title", "left_anti")
                    .select("title", F.lit(hop).cast("int").alias("hops")))
         frontier = _checkpoint(reached)
-        if frontier.isEmpty():
-            break
         visited = _checkpoint(visited.unionByName(frontier))
     return visited
 
 
-def reachable_counts(verts: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachable_counts(verts: DataFrame, edges: DataFrame) -> DataFrame:
     """(title, n_reachable): distinct other vertices reached by a directed path of >= 1 edge.
 
     Semi-naive transitive closure: each round extends only the pairs found in the previous
@@ -147,14 +157,12 @@ def reachable_counts(verts: DataFrame, edges: DataFrame, max_rounds: int = 10_00
     e = _checkpoint(edges.select("src", "dst").distinct())
     closure = e
     delta = e
-    for _ in range(max_rounds):
+    while not delta.isEmpty():
         step = (delta.select("src", F.col("dst").alias("mid"))
                 .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
                 .select("src", "dst").distinct()
                 .join(closure, ["src", "dst"], "left_anti"))
         delta = _checkpoint(step)
-        if delta.isEmpty():
-            break
         closure = _checkpoint(closure.unionByName(delta))
     counts = (closure.where(F.col("src") != F.col("dst"))
               .groupBy(F.col("src").alias("title")).agg(F.count(F.lit(1)).alias("n_reachable")))
@@ -162,11 +170,12 @@ def reachable_counts(verts: DataFrame, edges: DataFrame, max_rounds: int = 10_00
             .select("title", F.coalesce("n_reachable", F.lit(0)).cast("bigint").alias("n_reachable")))
 
 
-def label_propagation(verts: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(verts: DataFrame, edges: DataFrame) -> DataFrame:
     """(title, community): communities by synchronous label propagation.
 
     Each round every vertex with neighbours takes the label carried by most of its undirected
-    edges (ties to the smallest label); isolated vertices keep their own title.
+    edges (ties to the smallest label); isolated vertices keep their own title. It ends when the
+    labels equal those of one or two rounds before, as two sides of a graph may swap labels forever.
     """
     from pyspark.sql import Window
 
@@ -176,11 +185,17 @@ def label_propagation(verts: DataFrame, edges: DataFrame, rounds: int = 10) -> D
     und = _checkpoint(und)
     labels = _checkpoint(verts.select(F.col("title").alias("v"), F.col("title").alias("label")))
     best = Window.partitionBy("v").orderBy(F.col("n").desc(), F.col("label"))
-    for _ in range(rounds):
+    earlier = []
+    while True:
         votes = (und.join(labels.withColumnRenamed("v", "src"), "src")
                  .groupBy(F.col("dst").alias("v"), "label").agg(F.count(F.lit(1)).alias("n")))
         winner = (votes.withColumn("_rk", F.row_number().over(best)).where(F.col("_rk") == 1)
                   .select("v", F.col("label").alias("new")))
-        labels = _checkpoint(labels.join(winner, "v", "left")
-                             .select("v", F.coalesce("new", "label").alias("label")))
+        new = _checkpoint(labels.join(winner, "v", "left")
+                          .select("v", F.coalesce("new", "label").alias("label")))
+        earlier = [labels, *earlier[:1]]
+        labels = new
+        if any(new.join(old.withColumnRenamed("label", "was"), "v").where(F.col("label") != F.col("was")).isEmpty()
+               for old in earlier):
+            break
     return labels.select(F.col("v").alias("title"), F.col("label").alias("community"))

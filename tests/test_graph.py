@@ -56,3 +56,11 @@ def test_components_hops_and_reach(spark):
     assert [(r["title"], r["hops"]) for r in missing] == [("nowhere", 0)]
     reach = {r["title"]: r["n_reachable"] for r in graph.reachable_counts(verts, graph.directed_edges(related)).collect()}
     assert reach == {"a": 3, "b": 3, "c": 3, "d": 0, "x": 1, "y": 0, "lonely": 0}
+
+
+def test_components_of_a_long_chain(spark):
+    chain = [(f"t{i:03d}", f"t{i + 1:03d}") for i in range(130)]
+    edges = spark.createDataFrame(chain, "src string, dst string")
+    verts = spark.createDataFrame([(f"t{i:03d}",) for i in range(131)], "title string")
+    found = {(r["component"], r["size"]) for r in graph.connected_components(verts, edges).collect()}
+    assert found == {("t000", 131)}
