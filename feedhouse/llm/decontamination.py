@@ -9,10 +9,10 @@ for one value of the document. Enough consistent windows mark the document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ SHORTEST_ITEM = 5
 SHARE = 0.5         # part of an item's windows that marks a document
 LONG_RUN = 25       # windows that mark it whatever the item's length
 FILTER_BITS = 20    # size of the filter that spares documents most of the join
-CACHED_TOKENS = 200_000
+CACHED_TOKENS = 400_000
 
 # Words that count as units when a number stands before them.
 UNITS = set("""mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hr hrs ms day days week weeks month months
@@ -42,9 +42,8 @@ class _Codes(dict):
         bare = token.strip(_STRIP) or token
         low = bare.lower()
         kind = _END * (token.rstrip("\"')]}")[-1:] in tuple(".!?:")) | _CAPITAL * bare[:1].isupper()
-        kind |= _NUMBER * any(c.isdigit() for c in bare) | _UNIT * (low in UNITS)
-        raw = low.encode("utf-8", "surrogatepass")
-        code = (int.from_bytes(blake2b(raw, digest_size=8).digest(), "big") >> 4 << 4) | kind
+        kind |= _NUMBER * (not bare.isalpha() and any(c.isdigit() for c in bare)) | _UNIT * (low in UNITS)
+        code = xxhash.xxh3_64_intdigest(low.encode("utf-8", "surrogatepass")) >> 4 << 4 | kind
         if len(self) >= CACHED_TOKENS:
             self.clear()
         self[token] = code
@@ -66,14 +65,15 @@ def _template(tokens: list[str], codes: _Codes) -> tuple[np.ndarray, np.ndarray]
 
 def _windows(tokens: list[str], codes: _Codes, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(starts, hashes) of the windows at least half of whose tokens are no placeholders."""
-    hashes, slots = _template(tokens, codes)
     n = len(tokens) - width + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
+    hashes, slots = _template(tokens, codes)
     total = np.full(n, width, np.uint64)
     for j in range(width):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[j:j + n]
-        total ^= total >> np.uint64(29)
+        total *= np.uint64(0x9E3779B97F4A7C15)
+        total += hashes[j:j + n]
+    total ^= total >> np.uint64(32)  # the filter looks at the low bits
     open_slots = np.concatenate([[0], np.cumsum(slots)])
     starts = np.flatnonzero(open_slots[width:] - open_slots[:-width] <= width // 2)
     return starts, total[starts]

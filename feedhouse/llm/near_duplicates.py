@@ -122,7 +122,8 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _similar(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose exact similarity reaches SIMILARITY."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = sketches.select("id", "elements").join(wanted, "id").groupBy("id").agg(F.first("elements").alias("e"))
+    # Both sides grow with the corpus: never broadcast, whatever their size is today.
+    sets = sketches.select("id", "elements").join(wanted.hint("merge"), "id").groupBy("id").agg(F.first("elements").alias("e"))
     sets = stored(sets)
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("e").alias("ea")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("e").alias("eb")), "b"))
