@@ -103,7 +103,8 @@ def _window_rows(widths: list[int], allowed: np.ndarray | None, whole_items: boo
                 if len(ids) >= 20_000:
                     yield pd.DataFrame({"id": ids, "at": at, "total": total, "window": window, "slots": values})
                     ids, at, total, window, values = [], [], [], [], []
-            yield pd.DataFrame({"id": ids, "at": at, "total": total, "window": window, "slots": values})
+            if ids:
+                yield pd.DataFrame({"id": ids, "at": at, "total": total, "window": window, "slots": values})
     return run
 
 

@@ -66,7 +66,8 @@ def _run_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(rows) >= 50_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
-        yield pd.DataFrame(rows, columns=columns)
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
