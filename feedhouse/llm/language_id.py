@@ -171,7 +171,7 @@ def identify_languages(docs: DataFrame, held_out: Column | None = None) -> DataF
                        F.when(F.col("letters"), F.col("p.score")).otherwise(0.0).alias("score"))
 
 
-def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, least: float = 0.35) -> DataFrame:
     """The documents whose language is known: one language has at least ``least`` of the score."""
     rows = identify_languages(docs)
     return rows.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)
