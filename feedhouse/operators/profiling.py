@@ -17,7 +17,8 @@ from feedhouse.operators.records import attach_files, packed_related, raw_count,
 
 def daily_feed_volume(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Per UTC arrival date: landings, loaded landings, their distinct records and titles."""
-    day = F.to_date(F.col("arrived_at"))
+    micros, a_day = F.unix_micros("arrived_at"), 86_400_000_000
+    day = F.date_from_unix_date(((micros - F.pmod(micros, F.lit(a_day))) / a_day).cast("int"))
     landings = profile.groupBy(day.alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("n_landings"),
         F.count_if(F.col("status") == LOADED).alias("n_loaded"),

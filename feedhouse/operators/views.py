@@ -13,6 +13,11 @@ DEFAULT_K = 10
 MANAGER_PATTERN = "manager"
 
 
+def _like(column: str, pattern: str):
+    """LIKE with the wildcards % and _ only: a backslash stands for itself."""
+    return F.col(column).like(pattern.replace("\\", "\\\\"))
+
+
 def related_counts(titles: DataFrame, related: DataFrame) -> DataFrame:
     """(job_title, count): non-null child rows per stored title, 0 for a childless title."""
     per_title = (related.where(F.col("related_title").isNotNull())
@@ -62,7 +67,7 @@ def manager_titles(titles: DataFrame, related: DataFrame, pattern: str = MANAGER
     One row per matching related title (one row for the default exact 'manager'), zero rows
     when nothing matches.
     """
-    pairs = pairs_with_parent(titles, related.where(F.col("related_title").like(pattern)))
+    pairs = pairs_with_parent(titles, related.where(_like("related_title", pattern)))
     return rounded_avg(pairs, "related_title").select("avg_pdl_count")
 
 
@@ -74,7 +79,7 @@ def rounded_avg_pdl_by_related(titles: DataFrame, related: DataFrame) -> DataFra
 
 def titles_with_related_like(titles: DataFrame, related: DataFrame, pattern: str = "%manager%") -> DataFrame:
     """Child rows whose related title matches a case-sensitive LIKE pattern, with the parent's count."""
-    return (pairs_with_parent(titles, related.where(F.col("related_title").like(pattern)))
+    return (pairs_with_parent(titles, related.where(_like("related_title", pattern)))
             .select("id", "job_title", "related_title", "pdl_count"))
 
 

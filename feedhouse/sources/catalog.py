@@ -9,22 +9,25 @@ never reads the files it overwrites.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.operators import warehouse
 from feedhouse.session import checkpoint_dir
 
-TITLES_SCHEMA = "job_title string, pdl_count int"
+TITLES_SCHEMA = "job_title string, pdl_count bigint"
 RELATED_SCHEMA = "id bigint, job_title string, related_title string"
 
 
-def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing was written there yet."""
+def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet; other errors are raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return None
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def ensure_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -64,7 +67,7 @@ def load_warehouse(spark: SparkSession, staged: DataFrame, titles_path: str, rel
     violations = warehouse.load_violations(staged, titles, related, table).checkpoint(eager=True)
     if not violations.isEmpty():
         return violations
-    parents = warehouse.job_titles(staged, table).select("job_title", F.col("pdl_count").cast("int"))
+    parents = warehouse.job_titles(staged, table).select("job_title", F.col("pdl_count").cast("bigint"))
     children = warehouse.assign_related_ids(staged, related, table)
     parents.write.mode("append").parquet(titles_path)
     children.write.mode("append").parquet(related_path)
@@ -76,7 +79,7 @@ def upsert_titles(spark: SparkSession, source: DataFrame, titles_path: str) -> D
     stored = ensure_table(spark, titles_path, TITLES_SCHEMA)
     checkpoint_dir(spark)
     merged = warehouse.upsert_titles(source, stored).checkpoint(eager=True)
-    merged.select("job_title", F.col("pdl_count").cast("int")).write.mode("overwrite").parquet(titles_path)
+    merged.select("job_title", F.col("pdl_count").cast("bigint")).write.mode("overwrite").parquet(titles_path)
     return merged
 
 
@@ -84,14 +87,17 @@ def seed_if_empty(spark: SparkSession, titles_path: str, seeds: DataFrame) -> Da
     """Create the parent table if absent and write the seed rows only into an empty table."""
     stored = ensure_table(spark, titles_path, TITLES_SCHEMA)
     if stored.isEmpty():
-        seeds.select("job_title", F.col("pdl_count").cast("int")).write.mode("append").parquet(titles_path)
+        seeds.select("job_title", F.col("pdl_count").cast("bigint")).write.mode("append").parquet(titles_path)
     return spark.read.schema(TITLES_SCHEMA).parquet(titles_path)
 
 
 def register_warehouse(spark: SparkSession, titles_path: str, related_path: str) -> None:
-    """Expose the stored parent and child tables as ``job_titles`` and ``related_titles``."""
-    spark.read.schema(TITLES_SCHEMA).parquet(titles_path).createOrReplaceTempView("job_titles")
-    spark.read.schema(RELATED_SCHEMA).parquet(related_path).createOrReplaceTempView("related_titles")
+    """Expose the stored parent and child tables as ``job_titles`` and ``related_titles``.
+
+    The views name the folders, so each query lists the files anew and sees every later change.
+    """
+    for name, path in (("job_titles", titles_path), ("related_titles", related_path)):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
 
 
 # The three published views, as SQL over the registered warehouse tables. They are stored as
@@ -101,16 +107,13 @@ VIEW_SQL = {
         SELECT t.job_title, count(r.related_title) AS count
         FROM job_titles t LEFT JOIN related_titles r ON r.job_title = t.job_title
         GROUP BY t.job_title ORDER BY count DESC, t.job_title LIMIT 10""",
-    "title_pdl_count": """
-        SELECT t.job_title, count(r.related_title) AS count
-        FROM job_titles t LEFT JOIN related_titles r ON r.job_title = t.job_title
-        GROUP BY t.job_title ORDER BY count DESC, t.job_title LIMIT 10""",
+    "title_pdl_count": "SELECT * FROM top_related_titles",
     "manager_titles": """
         SELECT CAST(sign(sum(CAST(t.pdl_count AS DECIMAL(38, 0))))
                     * ((2 * abs(sum(CAST(t.pdl_count AS DECIMAL(38, 0)))) + count(*)) div (2 * count(*)))
                     AS BIGINT) AS avg_pdl_count
         FROM job_titles t JOIN related_titles r ON r.job_title = t.job_title
-        WHERE r.related_title LIKE 'manager' GROUP BY r.related_title""",
+        WHERE r.related_title = 'manager' GROUP BY r.related_title""",
 }
 
 

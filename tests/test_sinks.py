@@ -35,12 +35,12 @@ def test_load_views_reload_and_upsert(spark, scratch):
     assert ids == list(range(1, 11))
 
     # An upsert changes counts in place; the views follow the stored tables.
-    source = spark.createDataFrame([("intern", 9, None, 1), ("new title", 3, None, 1)],
+    source = spark.createDataFrame([("intern", 9, None, 1), ("new title", 3_000_000_000, None, 1)],
                                    "job_title string, pdl_count bigint, arrived_at timestamp, file_id bigint")
     merged = {r["job_title"]: r["action"] for r in catalog.upsert_titles(spark, source, titles).collect()}
     assert merged["intern"] == "updated" and merged["new title"] == "inserted" and merged["owner"] == "kept"
-    catalog.publish_views(spark, titles, related)
     assert spark.table("top_related_titles").count() == 7
+    assert spark.table("job_titles").agg({"pdl_count": "max"}).first()[0] == 3_000_000_000
 
 
 def test_seed_only_into_empty_table(spark, scratch):
