@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 
+import pytest
 from feed_builder import landing, tables
 from test_golden_feed import _golden_tables
 
 from feedhouse.operators import audit, warehouse
 from feedhouse.operators.staging import stage_title_feed
 from feedhouse.sources import catalog
-from feedhouse.sources.csv import read_csv_records
+from feedhouse.sources.csv import file_listing, read_csv_records, read_landings
+from feedhouse.streaming.feed_stream import stream_csv_folder
 
 
 def test_load_views_reload_and_upsert(spark, scratch):
@@ -60,19 +63,60 @@ def test_json_export_keeps_nulls(spark, scratch):
         '{"job_title": "a", "pdl_count": 1}', '{"job_title": "b", "pdl_count": null}'}
 
 
-def test_csv_reader_keeps_record_widths(spark, scratch):
-    # Made-up feed file with quoted commas, doubled quotes, NA tokens, short and long records.
-    path = os.path.join(scratch, "csv", "feed.csv")
-    os.makedirs(os.path.dirname(path))
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write('title,pdl count,top related titles,,\n'
-                 '"Founder, CEO",12,"say ""hi""",,\n'
-                 'Nurse,NA\n'
-                 'Clerk,3,a,b,c,d\n'
-                 ' Café ,,N/A,x,\n')
-    got = [(r["line_no"], r["n_cells"], r["cells"]) for r in
-           read_csv_records(spark, os.path.dirname(path)).orderBy("line_no").collect()]
-    assert got == [(1, 5, ["Founder, CEO", "12", 'say "hi"', None, None]),
-                   (2, 2, ["Nurse", None]),
-                   (3, 6, ["Clerk", "3", "a", "b", "c", "d"]),
-                   (4, 5, [" Café ", None, None, "x", None])]
+# A made-up feed file: quoted commas and line breaks, doubled quotes, a cell of 20 KB, NA tokens,
+# short and long records.
+LONG_CELL = 'a "word", ' * 2000
+RECORDS = [["title", "pdl count", "top related titles", "", ""],
+           ["Founder, CEO", "12", 'say "hi"', "", ""],
+           ["Two\nlines\r\n\n", "NA"],
+           [LONG_CELL, "7"],
+           ["Clerk", "3", "a", "b", "c", "d"],
+           [" Café ", "", "N/A", "x", ""]]
+
+
+def _write_csv(path, records, line_end="\n"):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        csv.writer(fh, lineterminator=line_end).writerows(records)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split_bytes", ["128m", "50"])
+def test_csv_reader_keeps_cells_across_lines_and_splits(spark, scratch, line_end, split_bytes):
+    _write_csv(os.path.join(scratch, "csv", "my feed+1%.csv"), RECORDS, line_end)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        got = [(r["line_no"], r["n_cells"], r["cells"]) for r in
+               read_csv_records(spark, os.path.join(scratch, "csv")).orderBy("line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, len(r), [None if c in ("", "NA", "N/A") else c for c in r])
+                   for i, r in enumerate(RECORDS) if i > 0]
+
+
+def test_csv_folder_stages_like_the_tables(spark, scratch):
+    folder = os.path.join(scratch, "imports")
+    records = RECORDS[:4] + RECORDS[5:]  # a record longer than the header would reject the file
+    _write_csv(os.path.join(folder, "title_feed.csv"), records)
+    _write_csv(os.path.join(folder, "sub", "deep.csv"), records)
+    files, rows = read_landings(spark, file_listing(spark, folder), folder)
+    got = stage_title_feed(audit.file_profile(files, rows), rows)
+    files, rows = tables(spark, [landing(1, "title_feed.csv", records[0], records[1:])])
+    expected = stage_title_feed(audit.file_profile(files, rows), rows)
+    assert expected.count() == 4
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_csv_folder_stream_takes_new_files_only(spark, scratch):
+    folder, root, progress = (os.path.join(scratch, name) for name in ("imports", "store", "progress"))
+    _write_csv(os.path.join(folder, "a.csv"), [["title", "pdl count"], ["Nurse", "1"]])
+    _write_csv(os.path.join(folder, "long.csv"), [["title"], ["Nurse", "1", "2"]])
+    stream_csv_folder(spark, folder, root, progress)
+    _write_csv(os.path.join(folder, "b.csv"), [["title", "pdl count"], ["Clerk", "2"]])
+    stream_csv_folder(spark, folder, root, progress)  # a restart
+    staged = spark.read.parquet(os.path.join(root, "staging"))
+    assert {(r["source_file"], r["title"], r["pdl_count"]) for r in staged.collect()} == {
+        ("a.csv", "nurse", 1), ("b.csv", "clerk", 2)}
+    status = spark.read.parquet(os.path.join(root, "status"))
+    assert sorted((r["batch"], r["status"]) for r in status.collect()) == [
+        (0, "loaded"), (0, "rejected_long_record"), (1, "loaded")]
