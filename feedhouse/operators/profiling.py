@@ -7,6 +7,8 @@ spreads over many tasks.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,16 @@ def header_variants(profile: DataFrame) -> DataFrame:
 
 
 def duplicate_records(feed_rows: DataFrame) -> DataFrame:
-    """(file_id, line_no) keys delivered more than once, and whether all copies are equal."""
-    return (feed_rows.groupBy("file_id", "line_no")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 (F.min("cells") == F.max("cells")).alias("identical"))
+    """(file_id, line_no) keys delivered more than once, and whether all copies are equal.
+
+    Copies are compared by their number of cells and two 64-bit hashes of them, so the cells
+    themselves are never shuffled.
+    """
+    digest = F.struct(F.size("cells").alias("n"), F.xxhash64("cells").alias("h"),
+                      F.xxhash64(F.lit("second"), F.concat_ws("\x1f", "cells")).alias("h2"))
+    keyed = feed_rows.select("file_id", "line_no", *[digest[k].alias(k) for k in ("n", "h", "h2")])
+    same = (F.min("n") == F.max("n")) & (F.min("h") == F.max("h")) & (F.min("h2") == F.max("h2"))
+    return (keyed.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"), same.alias("identical"))
             .where(F.col("copies") > 1))
 
 
@@ -67,7 +75,8 @@ def redelivered_files(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
                      (F.min("header") == F.max("header")).alias("_one_header"))
                 .where(F.col("n_landings") > 1))
     copies = feed_files.select("file_id", "path").join(per_path.select("path"), "path")
-    records = distinct_records(feed_rows).join(copies, "file_id")
+    of_copies = feed_rows.join(copies.select("file_id"), "file_id", "left_semi")
+    records = distinct_records(of_copies).join(copies, "file_id")
     holders = (records.groupBy("path", "line_no", "cells").agg(F.count(F.lit(1)).alias("_holders"))
                .groupBy("path").agg(F.min("_holders").alias("_min_holders")))
     sizes = (copies.join(records.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n")), "file_id", "left")
@@ -175,14 +184,10 @@ def related_pair_cooccurrence(staged: DataFrame, min_support: int = 3) -> DataFr
     kept = (elements.join(frequent, "el", "left_semi")
             .groupBy("_row").agg(F.array_sort(F.collect_list("el")).alias("items"))
             .where(F.size("items") >= 2))
-    items = F.col("items")
-    per_first = F.transform(
-        F.sequence(F.lit(0), F.size(items) - 2),
-        lambda i: F.transform(F.slice(items, i + 2, F.size(items)),
-                              lambda b: F.struct(items[i].alias("a"), b.alias("b"))))
-    pairs = kept.select(F.explode(F.flatten(per_first)).alias("p"))
-    return (pairs.groupBy(F.col("p.a").alias("related_a"), F.col("p.b").alias("related_b"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
+    # Each element first gets a row with the elements after it, so no row holds more than one list.
+    firsts = kept.select("items", F.posexplode("items").alias("i", "related_a"))
+    pairs = firsts.select("related_a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("related_b"))
+    return (pairs.groupBy("related_a", "related_b").agg(F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_rows") >= min_support))
 
 
@@ -223,8 +228,12 @@ def top_related_occurrences(profile: DataFrame, feed_rows: DataFrame, k: int = 2
 
 
 def sample_records(profile: DataFrame, feed_rows: DataFrame, fraction: float = 0.01, seed=None) -> DataFrame:
-    """Bernoulli sample of distinct loaded records: each kept independently with ``fraction``."""
+    """Bernoulli sample of distinct loaded records: each kept independently with ``fraction``.
+
+    A seeded hash of the record's key decides, so repeated deliveries share their fate and only
+    the records kept are deduplicated. Without a seed every call draws another sample.
+    """
+    seed = random.getrandbits(31) if seed is None else seed
+    draw = F.pmod(F.xxhash64(F.lit(seed), "file_id", "line_no"), F.lit(1 << 53)) / F.lit(float(1 << 53))
     files = loaded_files(profile).select("file_id")
-    population = distinct_records(feed_rows).join(files, "file_id", "left_semi")
-    return population.sample(withReplacement=False, fraction=fraction, seed=seed) \
-        .select("file_id", "line_no", "cells")
+    return distinct_records(feed_rows.where(draw < fraction)).join(files, "file_id", "left_semi")

@@ -49,11 +49,9 @@ def stage_title_feed(profile: DataFrame, feed_rows: DataFrame, with_file: bool =
     """
     files = loaded_files(profile, include_replaced=False).select(*FILE_COLUMNS)
     records = attach_files(feed_rows.select("file_id", "line_no", "cells"), files)
-    staged = stage_records(records).withColumnRenamed("file_name", "source_file")
-    if with_file:
-        staged = staged.join(files.select("file_id", "arrived_at"), "file_id")
-        return staged.select(*STAGED_COLUMNS, "file_id", "arrived_at")
-    return staged.select(*STAGED_COLUMNS)
+    staged = (stage_records(records, keys=("table_name", "file_name", "file_id", "arrived_at"))
+              .withColumnRenamed("file_name", "source_file"))
+    return staged.select(*STAGED_COLUMNS, *(["file_id", "arrived_at"] if with_file else []))
 
 
 def merge_titles_across_files(staged: DataFrame) -> DataFrame:

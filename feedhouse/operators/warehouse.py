@@ -71,19 +71,21 @@ def load_violations(staged: DataFrame, stored_titles: DataFrame, stored_related:
     'orphan': a candidate child whose title is neither a candidate nor stored.
     No rows means the load is accepted.
     """
-    parents = job_titles(staged, table)
-    dup = (parents.select("job_title").unionByName(stored_titles.select("job_title"))
-           .groupBy("job_title").agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > 1)
-           .select(F.lit("duplicate_title").alias("check"), "job_title", "n"))
-    nulls = (parents.where(F.col("pdl_count").isNull())
-             .groupBy("job_title").agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit("null_count").alias("check"), "job_title", "n"))
-    known = parents.select("job_title").unionByName(stored_titles.select("job_title")).distinct()
-    orphans = (child_rows(staged, table).join(known, "job_title", "left_anti")
-               .groupBy("job_title").agg(F.count(F.lit(1)).alias("n"))
-               .select(F.lit("orphan").alias("check"), "job_title", "n"))
-    return dup.unionByName(nulls).unionByName(orphans)
+    # One aggregation over candidate and stored keys answers all three checks. Children come from
+    # the candidates' own rows, so a child lacks its parent only where the title is null.
+    none = F.lit(0)
+    candidates = staged.where(F.col("table_name") == table).select(
+        F.col("title").alias("job_title"), F.col("pdl_count").isNull().cast("int").alias("nulls"),
+        F.when(F.col("title").isNull() & F.col("top_related_titles").isNotNull(), F.size("top_related_titles"))
+        .otherwise(none).alias("orphans"), F.lit(True).alias("staged"))
+    stored = stored_titles.select("job_title", none.alias("nulls"), none.alias("orphans"), F.lit(False).alias("staged"))
+    counts = (candidates.unionByName(stored).groupBy("job_title")
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum("nulls").alias("nulls"), F.sum("orphans").alias("orphans")))
+    found = F.array(F.struct(F.lit("duplicate_title").alias("check"), F.when(F.col("rows") > 1, F.col("rows")).alias("n")),
+                    F.struct(F.lit("null_count").alias("check"), F.when(F.col("nulls") > 0, F.col("nulls")).alias("n")),
+                    F.struct(F.lit("orphan").alias("check"), F.when(F.col("orphans") > 0, F.col("orphans")).alias("n")))
+    return (counts.select("job_title", F.explode(found).alias("v")).where(F.col("v.n").isNotNull())
+            .select("v.check", "job_title", "v.n"))
 
 
 def upsert_titles(source: DataFrame, stored_titles: DataFrame) -> DataFrame:
