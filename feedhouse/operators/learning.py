@@ -6,10 +6,11 @@ estimators, which partition the data across executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,19 +25,36 @@ def _fixed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def title_sentences(staged: DataFrame) -> DataFrame:
-    """One token list per staged row: its title followed by its related titles."""
-    return (staged.where(F.col("title") != NO_DATA)
-            .select(F.concat(F.array("title"), "top_related_titles").alias("tokens")))
+def _factorise(links: DataFrame, rank: int, seed: int) -> tuple[ALSModel, DataFrame, DataFrame]:
+    """Implicit-feedback ALS over distinct (job_title, related_title) links.
+
+    Returns the model and the numbering of both sides: (job_title, user) and (related_title, item).
+    The factors are blocks spread over the executors; no vocabulary is held in one place.
+    """
+    jobs = dense_ids(links.select("job_title").distinct(), "job_title", "user").withColumn("user", F.col("user").cast("int"))
+    items = (dense_ids(links.select("related_title").distinct(), "related_title", "item")
+             .withColumn("item", F.col("item").cast("int")))
+    ratings = _fixed(links.join(jobs, "job_title").join(items, "related_title")
+                     .select("user", "item", F.lit(1.0).alias("rating")))
+    als = ALS(rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed,
+              userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop")
+    return als.fit(ratings), jobs, items
 
 
 def title_embeddings(staged: DataFrame, size: int = 16, seed: int = 7) -> DataFrame:
-    """(title, vector): skip-gram vectors learned from titles co-occurring in staged rows."""
-    model = Word2Vec(vectorSize=size, minCount=1, windowSize=5, maxIter=1, seed=seed,
-                     inputCol="tokens", outputCol="v").fit(_fixed(title_sentences(staged)))
-    titles = staged.where(F.col("title") != NO_DATA).select("title").distinct()
-    vectors = model.getVectors().select(F.col("word").alias("title"), vector_to_array("vector").alias("vector"))
-    return titles.join(vectors, "title")
+    """(title, vector): factors of the title by related-title matrix.
+
+    Titles that share related titles get similar vectors. A title without any counts as related to
+    itself, which puts it near the titles that list it. No titles give no rows.
+    """
+    rows = staged.where(F.col("title") != NO_DATA).select(F.col("title").alias("job_title"), "top_related_titles")
+    listed = F.when(F.size("top_related_titles") > 0, F.col("top_related_titles")).otherwise(F.array("job_title"))
+    links = _fixed(rows.select("job_title", F.explode(listed).alias("related_title")).distinct())
+    if links.isEmpty():
+        return links.select(F.col("job_title").alias("title"), F.array().cast("array<float>").alias("vector"))
+    model, jobs, _ = _factorise(links, size, seed)
+    return (jobs.join(model.userFactors.withColumnRenamed("id", "user"), "user")
+            .select(F.col("job_title").alias("title"), F.col("features").alias("vector")))
 
 
 def title_profiles(staged: DataFrame) -> DataFrame:
@@ -61,21 +79,22 @@ def title_clusters(staged: DataFrame, k: int = 20, seed: int = 7, features: int
 
 def related_recommendations(related: DataFrame, k: int = 5, rank: int = 16, seed: int = 7) -> DataFrame:
     """(job_title, related_title, score): related titles a title does not list yet, ranked by an
-    implicit-feedback ALS model trained on the stored title -> related-title links."""
-    links = related.select("job_title", "related_title").distinct()
-    jobs = dense_ids(links.select("job_title").distinct(), "job_title", "user")
-    items = dense_ids(links.select("related_title").distinct(), "related_title", "item")
-    ratings = _fixed(links.join(jobs, "job_title").join(items, "related_title")
-                     .select(F.col("user").cast("int"), F.col("item").cast("int"), F.lit(1.0).alias("rating")))
-    model = ALS(rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed,
-                userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop").fit(ratings)
-    listed = links.groupBy("job_title").agg(F.count(F.lit(1)).alias("n_listed"))
-    max_listed = listed.agg(F.max("n_listed")).first()[0] or 0
-    recs = (model.recommendForAllUsers(k + int(max_listed))
-            .select("user", F.explode("recommendations").alias("r"))
+    implicit-feedback ALS model trained on the stored title -> related-title links.
+
+    The best ``k`` unlisted titles are among the best k + n of all, n being the titles listed. Job
+    titles are asked for in groups of like n (by powers of two), so a long list costs only its own.
+    """
+    links = _fixed(related.select("job_title", "related_title").distinct())
+    if links.isEmpty():
+        return links.withColumn("score", F.lit(0.0).cast("float"))
+    model, jobs, items = _factorise(links, rank, seed)
+    reach = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
+    users = _fixed(links.groupBy("job_title").agg(reach.alias("reach")).join(jobs, "job_title"))
+    recs = [model.recommendForUserSubset(users.where(F.col("reach") == r["reach"]), k + 2 ** r["reach"])
+            for r in users.select("reach").distinct().collect()]
+    recs = (reduce(DataFrame.unionByName, recs).select("user", F.explode("recommendations").alias("r"))
             .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")))
-    named = (recs.join(jobs.select(F.col("user").cast("int"), "job_title"), "user")
-             .join(items.select(F.col("item").cast("int"), "related_title"), "item")
+    named = (recs.join(jobs, "user").join(items, "item")
              .join(links, ["job_title", "related_title"], "left_anti"))
     best = Window.partitionBy("job_title").orderBy(F.col("score").desc(), F.col("related_title"))
     return (named.withColumn("_rk", F.row_number().over(best)).where(F.col("_rk") <= k)

@@ -2,9 +2,10 @@
 
 Staging is one Parquet folder partitioned by (table_name, source_file); a later landing of a
 file overwrites only that file's partition (dynamic partition overwrite). The warehouse parent
-and child tables are Parquet folders. Loads validate both tables before writing either; an
-upsert materialises its result in the checkpoint folder before replacing the stored table, so it
-never reads the files it overwrites.
+and child tables are Parquet folders. Loads validate both tables before writing either. The parent
+table is kept in versions: loads append to the newest, an upsert writes the next one beside it, and
+readers take the newest, so a failed upsert leaves the stored rows as they were. Earlier versions
+stay until their folders are removed.
 """
 
 from __future__ import annotations
@@ -37,6 +38,23 @@ def ensure_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _newest_titles(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
+    """The number of the parent table's newest version and its rows; created empty if absent."""
+    versions = read_or_none(spark, path, f"{TITLES_SCHEMA}, version int")
+    newest = versions.agg(F.max("version")).first()[0] or 0 if versions is not None else 0
+    return newest, ensure_table(spark, f"{path}/version={newest}", TITLES_SCHEMA)
+
+
+def read_titles(spark: SparkSession, path: str) -> DataFrame:
+    """The parent table's current rows."""
+    return _newest_titles(spark, path)[1]
+
+
+def _write_titles(titles: DataFrame, path: str, version: int, mode: str) -> None:
+    (titles.select("job_title", F.col("pdl_count").cast("bigint"))
+     .write.mode(mode).parquet(f"{path}/version={version}"))
+
+
 def write_staging(staged: DataFrame, root: str) -> None:
     """Write staging rows; each source file's rows replace that file's earlier rows only."""
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -61,34 +79,33 @@ def load_warehouse(spark: SparkSession, staged: DataFrame, titles_path: str, rel
 
     With any violation nothing is written. Child ids continue after the stored maximum.
     """
-    titles = ensure_table(spark, titles_path, TITLES_SCHEMA)
+    version, titles = _newest_titles(spark, titles_path)
     related = ensure_table(spark, related_path, RELATED_SCHEMA)
     checkpoint_dir(spark)
     violations = warehouse.load_violations(staged, titles, related, table).checkpoint(eager=True)
     if not violations.isEmpty():
         return violations
-    parents = warehouse.job_titles(staged, table).select("job_title", F.col("pdl_count").cast("bigint"))
     children = warehouse.assign_related_ids(staged, related, table)
-    parents.write.mode("append").parquet(titles_path)
+    _write_titles(warehouse.job_titles(staged, table), titles_path, version, "append")
     children.write.mode("append").parquet(related_path)
     return violations
 
 
 def upsert_titles(spark: SparkSession, source: DataFrame, titles_path: str) -> DataFrame:
-    """Merge (job_title, pdl_count, arrived_at, file_id) rows into the stored parent table in place."""
-    stored = ensure_table(spark, titles_path, TITLES_SCHEMA)
+    """Merge (job_title, pdl_count, arrived_at, file_id) rows into the stored parent table."""
+    version, stored = _newest_titles(spark, titles_path)
     checkpoint_dir(spark)
     merged = warehouse.upsert_titles(source, stored).checkpoint(eager=True)
-    merged.select("job_title", F.col("pdl_count").cast("bigint")).write.mode("overwrite").parquet(titles_path)
+    _write_titles(merged, titles_path, version + 1, "overwrite")
     return merged
 
 
 def seed_if_empty(spark: SparkSession, titles_path: str, seeds: DataFrame) -> DataFrame:
     """Create the parent table if absent and write the seed rows only into an empty table."""
-    stored = ensure_table(spark, titles_path, TITLES_SCHEMA)
+    version, stored = _newest_titles(spark, titles_path)
     if stored.isEmpty():
-        seeds.select("job_title", F.col("pdl_count").cast("bigint")).write.mode("append").parquet(titles_path)
-    return spark.read.schema(TITLES_SCHEMA).parquet(titles_path)
+        _write_titles(seeds, titles_path, version, "append")
+    return read_titles(spark, titles_path)
 
 
 def register_warehouse(spark: SparkSession, titles_path: str, related_path: str) -> None:
@@ -96,8 +113,10 @@ def register_warehouse(spark: SparkSession, titles_path: str, related_path: str)
 
     The views name the folders, so each query lists the files anew and sees every later change.
     """
-    for name, path in (("job_titles", titles_path), ("related_titles", related_path)):
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
+    titles, related = (f"parquet.`{path.replace('`', '``')}`" for path in (titles_path, related_path))
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY VIEW job_titles AS SELECT job_title, pdl_count FROM {titles}
+                  WHERE version = (SELECT max(version) FROM {titles})""")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW related_titles AS SELECT * FROM {related}")
 
 
 # The three published views, as SQL over the registered warehouse tables. They are stored as

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from feedhouse.operators import learning
 
 STAGED = "table_name string, source_file string, title string, pdl_count bigint, top_related_titles array<string>"
@@ -43,3 +45,18 @@ def test_clusters_and_embeddings_cover_every_title(spark):
     assert clusters["junior nurse"] != clusters["junior engineer"]
     vectors = learning.title_embeddings(staged, size=8).collect()
     assert len(vectors) == 12 and all(len(r["vector"]) == 8 for r in vectors)
+    by_title = {r["title"]: np.array(r["vector"]) / np.linalg.norm(r["vector"]) for r in vectors}
+    assert by_title["junior nurse"] @ by_title["head nurse"] > 0.9
+    assert by_title["junior nurse"] @ by_title["head engineer"] < 0.5
+
+
+def test_recommendations_beside_a_very_long_list(spark):
+    # Made-up titles: one lists 300 related titles, the others two or three of five.
+    rows = [("long", f"item {i}") for i in range(300)]
+    rows += [(f"t{i}", f"item {(i + j) % 5}") for i in range(20) for j in range(2 + i % 2)]
+    related = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                    "id bigint, job_title string, related_title string")
+    recs = learning.related_recommendations(related, k=3).collect()
+    assert not {(r["job_title"], r["related_title"]) for r in recs} & set(rows)
+    per_title = {t: sum(r["job_title"] == t for r in recs) for t, _ in rows}
+    assert per_title.pop("long") == 0 and set(per_title.values()) == {3}

@@ -8,6 +8,7 @@ import os
 
 import pytest
 from feed_builder import landing, tables
+from pyspark.sql import functions as F
 from test_golden_feed import _golden_tables
 
 from feedhouse.operators import audit, warehouse
@@ -33,7 +34,7 @@ def test_load_views_reload_and_upsert(spark, scratch):
     # A second load of the same table is rejected and writes nothing.
     again = catalog.load_warehouse(spark, staged, titles, related)
     assert again.count() == 6
-    assert spark.read.parquet(titles).count() == 6 and spark.read.parquet(related).count() == 10
+    assert catalog.read_titles(spark, titles).count() == 6 and spark.read.parquet(related).count() == 10
     ids = sorted(r["id"] for r in spark.read.parquet(related).collect())
     assert ids == list(range(1, 11))
 
@@ -46,6 +47,20 @@ def test_load_views_reload_and_upsert(spark, scratch):
     assert spark.table("job_titles").agg({"pdl_count": "max"}).first()[0] == 3_000_000_000
 
 
+def test_failed_upsert_keeps_the_stored_rows(spark, scratch):
+    path = os.path.join(scratch, "parent")
+    seeds = spark.createDataFrame([("a", 1), ("b", 2)], "job_title string, pdl_count int")
+    catalog.seed_if_empty(spark, path, seeds)
+    source = spark.createDataFrame([("a", 5, None, 1)],
+                                   "job_title string, pdl_count bigint, arrived_at timestamp, file_id bigint")
+    broken = source.withColumn("pdl_count", F.raise_error(F.lit("unreadable count")).cast("bigint"))
+    with pytest.raises(Exception, match="unreadable count"):
+        catalog.upsert_titles(spark, broken, path)
+    assert {tuple(r) for r in catalog.read_titles(spark, path).collect()} == {("a", 1), ("b", 2)}
+    catalog.upsert_titles(spark, source, path)
+    assert {tuple(r) for r in catalog.read_titles(spark, path).collect()} == {("a", 5), ("b", 2)}
+
+
 def test_seed_only_into_empty_table(spark, scratch):
     seeds = spark.createDataFrame([(1, "seed a", 1), (2, "seed b", 2)], "seed_id int, job_title string, pdl_count int")
     path = os.path.join(scratch, "parent")
