@@ -8,8 +8,8 @@ probability equal to their weighted Jaccard similarity, and only darts below a t
 ln(COORDINATES) / size are ever thrown, so long documents cost little more than their words.
 
 Documents that agree in a band of coordinates meet in a bucket. Exact copies are one text from the
-start, and members of a bucket are compared with its leaders instead of with each other. All
-comparisons are exact.
+start. Members of a large bucket are first compared with its leaders, which joins most of them; those
+left in other groups are then compared with the whole bucket, block by block. All comparisons are exact.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # a pair at the similarity of 0.8 meets with probability 0.99995
 COORDINATES = BANDS * ROWS
-LEADERS = 4          # of each bucket
+FEW = 8              # members of a bucket that are all compared with each other
+LEADERS = 4          # of each larger bucket
+BLOCK = 500_000      # elements of the texts that one task compares with as many others
 CACHED_WORDS = 200_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -119,12 +121,16 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "bands": list(bands.view(np.int64))})
 
 
+def _sets(ids: DataFrame, sketches: DataFrame) -> DataFrame:
+    """(id, e): the elements of the texts in ``ids``, each text once."""
+    # Both sides grow with the corpus: never broadcast, whatever their size is today.
+    return stored(sketches.select("id", "elements").join(ids.distinct().hint("merge"), "id")
+                  .groupBy("id").agg(F.first("elements").alias("e")))
+
+
 def _similar(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose exact similarity reaches SIMILARITY."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Both sides grow with the corpus: never broadcast, whatever their size is today.
-    sets = sketches.select("id", "elements").join(wanted.hint("merge"), "id").groupBy("id").agg(F.first("elements").alias("e"))
-    sets = stored(sets)
+    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), sketches)
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("e").alias("ea")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("e").alias("eb")), "b"))
     common = F.size(F.array_intersect("ea", "eb"))
@@ -136,10 +142,9 @@ def similar_texts(sketches: DataFrame) -> DataFrame:
     """(id, group): the texts that share a bucket with others, with the smallest id of their group.
 
     Among many variants of one text, the least changed ones are close to most others, and they share
-    buckets with most. So each bucket, split into LEADERS parts, is led by the members with the most
-    company in all their buckets, and every member is compared with these leaders: a number of
-    comparisons in proportion to the members, however large a bucket is. In a bucket of up to three
-    members all are compared.
+    buckets with most. So each bucket of more than FEW members, split into LEADERS parts, is led by the
+    members with the most company in all their buckets, and every member is compared with these leaders.
+    What the leaders do not join is left to ``_missed_links``.
     """
     members = stored(sketches.select("id", "size", F.explode("bands").alias("bucket"))
                      .groupBy("bucket", "id").agg(F.first("size").alias("size")))
@@ -147,13 +152,65 @@ def similar_texts(sketches: DataFrame) -> DataFrame:
     shared = stored(members.join(crowd, "bucket"))
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
     rank = F.struct("company", F.xxhash64("id").alias("h"), "id", "size")
-    leaders = (shared.join(company, "id").groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(LEADERS)).alias("part"))
+    part = F.when(F.col("n") <= FEW, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(LEADERS)))
+    leaders = (shared.join(company, "id").groupBy("bucket", part.alias("part"))
                .agg(F.max(rank).alias("l")).select("bucket", F.col("l.id").alias("b"), F.col("l.size").alias("size_b")))
     smaller, larger = F.least("size", "size_b"), F.greatest("size", "size_b")
     pairs = stored(shared.join(leaders, "bucket")
                    .where((F.col("id") != F.col("b")) & (smaller >= SIMILARITY * larger))
                    .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
-    return _groups(company.select("id"), stored(_similar(pairs, sketches)))
+    groups = stored(_groups(company.select("id"), stored(_similar(pairs, sketches))))
+    missed = stored(_missed_links(shared.where(F.col("n") > FEW), groups, sketches))
+    if missed.isEmpty():
+        return groups
+    joined = _groups(missed.select(F.explode(F.array("a", "b")).alias("id")).distinct(), missed)
+    return (groups.join(joined.toDF("group", "joined"), "group", "left")
+            .select("id", F.coalesce("joined", "group").alias("group")))
+
+
+def _missed_links(shared: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """(a, b): groups with similar texts in one bucket.
+
+    In a bucket of several groups, every text outside its largest group is compared with all members.
+    Texts are dealt to blocks of about BLOCK elements, and a task compares one block with another, so
+    no task holds a whole bucket and no pair becomes a row. The work grows with the texts outside
+    times the bucket's size.
+    """
+    placed = stored(shared.join(groups, "id"))
+    split = (placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("elements"))
+             .groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"),
+                                    F.ceil(F.sum("elements") / BLOCK).alias("blocks"), F.count(F.lit(1)).alias("groups"))
+             .where(F.col("groups") > 1).drop("groups"))
+    others = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    as_member = F.transform(others, lambda o: F.struct(o.alias("asking"), F.col("block").alias("asked"), F.lit(False).alias("asks")))
+    as_asker = F.transform(others, lambda o: F.struct(F.col("block").alias("asking"), o.alias("asked"), F.lit(True).alias("asks")))
+    cells = (placed.join(split, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .select("bucket", "id", "group", F.explode(
+                 F.when(F.col("group") == F.col("main"), as_member).otherwise(F.concat(as_member, as_asker))).alias("cell"))
+             .select("bucket", "id", "group", "cell.*"))
+    cells = stored(cells)
+    return (cells.join(_sets(cells.select("id"), sketches), "id").groupBy("bucket", "asking", "asked")
+            .applyInPandas(_links_of_cell, "a bigint, b bigint").distinct())
+
+
+def _links_of_cell(cell: pd.DataFrame) -> pd.DataFrame:
+    """The pairs of groups that a similar pair of an asking and an asked text joins."""
+    asking, asked = cell[cell["asks"]], cell[~cell["asks"]]
+    links = set()
+    if len(asking) and len(asked):
+        known, codes = np.unique(np.concatenate(asked["e"].to_list()), return_inverse=True)
+        sizes = asked["e"].map(len).to_numpy()
+        starts, groups = np.cumsum(sizes) - sizes, asked["group"].to_numpy()
+        mine = np.zeros(len(known), np.int32)
+        for group, elements in zip(asking["group"], asking["e"]):
+            at = np.minimum(np.searchsorted(known, elements), len(known) - 1)
+            at = at[known[at] == elements]
+            mine[at] = 1
+            common = np.add.reduceat(mine[codes], starts)
+            mine[at] = 0
+            near = (common >= SIMILARITY * (sizes + len(elements) - common)) & (groups != group)
+            links.update((min(group, g), max(group, g)) for g in np.unique(groups[near]))
+    return pd.DataFrame(list(links), columns=["a", "b"], dtype="int64")
 
 
 def _groups(ids: DataFrame, links: DataFrame) -> DataFrame:

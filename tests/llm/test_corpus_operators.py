@@ -202,3 +202,28 @@ def test_near_duplicates_match_brute_force(spark, docs, texts):
         got.setdefault(r["group_key"], []).append(str(r["doc_id"]))
     assert sorted(map(sorted, got.values())) == want
     assert near_duplicates.keep_one_of_each(table).count() == len(want)
+
+
+def test_every_link_among_many_variants_counts(spark):
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(300)]
+
+    def variant(words, edits):
+        words = list(words)
+        for at in rng.sample(range(len(words)), edits):
+            words[at] = f"x{rng.random()}"
+        return words
+
+    far = [variant(base, rng.randint(5, 9)) for _ in range(120)]  # most are too far from each other
+    texts = far + [variant(words, 2) for words in far[:60]]       # and these have one close partner
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and want[a] != want[b]:
+                low, high = sorted((want[a], want[b]))
+                want = [low if w == high else w for w in want]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+    assert 10 < len(set(want)) < len(texts)
