@@ -10,7 +10,7 @@ separate deduplication pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.operators.audit import loaded_files
@@ -105,3 +105,34 @@ def not_null_violations(staged: DataFrame) -> DataFrame:
         F.expr("stack(3, 'title', title, 'pdl_count', pdl_count, "
                "'top_related_titles', top_related_titles) as (column_name, n_null)"),
         "n_rows").select("table_name", "column_name", F.col("n_null").cast("bigint"), "n_rows")
+
+
+def staging_load_log(profile: DataFrame, staged: DataFrame) -> DataFrame:
+    """One row per landing, loaded or not: its status, records read and titles staged.
+
+    ``staged`` must carry file_id. A landing that a later copy replaced staged no titles.
+    """
+    titles = staged.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_titles"))
+    return (profile.select("file_id", "file_name", "status", "table_name", "n_records")
+            .join(titles, "file_id", "left")
+            .withColumn("n_titles", F.coalesce("n_titles", F.lit(0).cast("bigint"))))
+
+
+def title_count_history(staged: DataFrame) -> DataFrame:
+    """The periods in which each title kept one head count, in order of arrival.
+
+    ``staged`` must carry file_id and arrived_at. A title has at most one row per landing, so even
+    the most common title sorts no more rows than there are files.
+    """
+    arrivals = Window.partitionBy("title").orderBy("arrived_at", "file_id")
+    changed = F.coalesce(F.col("pdl_count") != F.lag("pdl_count").over(arrivals), F.lit(True))
+    periods = (staged.where(F.col("pdl_count").isNotNull())
+               .select("title", "file_id", "arrived_at", "pdl_count", changed.cast("int").alias("changed"))
+               .withColumn("period", F.sum("changed").over(arrivals))
+               .groupBy("title", "period")
+               .agg(F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("first_file_id"),
+                    F.min("pdl_count").alias("pdl_count"),
+                    F.min("arrived_at").alias("valid_from"),
+                    F.count(F.lit(1)).alias("n_files")))
+    following = F.lead("valid_from").over(Window.partitionBy("title").orderBy("period"))
+    return periods.select("title", "first_file_id", "pdl_count", "valid_from", following.alias("valid_to"), "n_files")

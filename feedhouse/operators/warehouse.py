@@ -120,3 +120,20 @@ def seed_if_empty(stored_titles: DataFrame, seeds: DataFrame) -> DataFrame:
     if stored_titles.isEmpty():
         return seeds.select("job_title", F.col("pdl_count").cast("int"))
     return stored_titles.select("job_title", F.col("pdl_count").cast("int"))
+
+
+def refresh_related(staged: DataFrame, titles: DataFrame, stored_related: DataFrame) -> DataFrame:
+    """The child table with the staged pairs of all tables that it lacks, and the parent's head count.
+
+    Only pairs whose title is in ``titles`` (the merged parent table) are added, with ids after the
+    largest stored one. Stored rows keep their ids, so a second run over the same feed adds nothing.
+    """
+    pair = ["job_title", "related_title"]
+    new = (staged.select(F.col("title").alias("job_title"), F.explode("top_related_titles").alias("related_title"))
+           .distinct()
+           .join(titles, "job_title", "left_semi")
+           .join(stored_related.select(*pair), pair, "left_anti"))
+    added = dense_ids(new, pair, start=max_id(stored_related))
+    return (stored_related.select("id", *pair).unionByName(added.select("id", *pair))
+            .join(titles.select("job_title", "pdl_count"), "job_title", "left")
+            .select("id", *pair, "pdl_count"))

@@ -77,3 +77,14 @@ def staging_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per staging table, the staged values that break NOT NULL rules."""
     return staging.not_null_violations(staged(spark, folder))
+
+
+def staging_load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of a staging run: per landing its status, records read and titles staged."""
+    prof = profile(spark, folder)
+    return staging.staging_load_log(prof, staging.stage_title_feed(prof, feed.feed_rows(spark, folder), with_file=True))
+
+
+def title_count_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which head count held for each title from when to when."""
+    return staging.title_count_history(staged(spark, folder, with_file=True))

@@ -159,3 +159,23 @@ r AS (
            THEN 'non_ascii_deleted' END AS reason
   FROM ct WHERE raw_title IS NOT NULL AND raw_title NOT IN ({_NA}))
 SELECT raw_title, title, reason, n_records FROM r WHERE reason IS NOT NULL"""
+
+
+STAGING_LOAD_LOG_SQL = f"""WITH {FEED_PROFILE_CTES}
+SELECT file_id, file_name, status, table_name, n_records,
+       (SELECT count(*) FROM stage s WHERE s.file_id = p.file_id) AS n_titles
+FROM prof p"""
+
+TITLE_COUNT_HISTORY_SQL = f"""WITH {FEED_PROFILE_CTES},
+counted AS (
+  SELECT title, file_id, arrived_at, pdl_count,
+         row_number() OVER (PARTITION BY title ORDER BY arrived_at, file_id) AS place,
+         row_number() OVER (PARTITION BY title, pdl_count ORDER BY arrived_at, file_id) AS place_in_count
+  FROM stage WHERE pdl_count IS NOT NULL),
+runs AS (
+  SELECT title, pdl_count, min(place) AS place, count(*) AS n_files
+  FROM counted GROUP BY title, pdl_count, place - place_in_count)
+SELECT r.title, c.file_id AS first_file_id, r.pdl_count, c.arrived_at AS valid_from,
+       (SELECT n.arrived_at FROM counted n WHERE n.title = r.title AND n.place = r.place + r.n_files) AS valid_to,
+       r.n_files
+FROM runs r JOIN counted c ON c.title = r.title AND c.place = r.place"""

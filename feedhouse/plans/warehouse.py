@@ -15,6 +15,7 @@ from feedhouse.functions.rows import content_uuid, row_json
 from feedhouse.operators import views, warehouse
 from feedhouse.operators.warehouse import DEFAULT_TABLE
 from feedhouse.plans.feed import staged
+from feedhouse.session import checkpoint_dir
 from feedhouse.sources import feed
 
 
@@ -69,6 +70,14 @@ def upsert_warehouse_titles(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.upsert_titles(source, feed.warehouse_titles(spark, folder))
 
 
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The child table after merging every staging table into both warehouse tables."""
+    checkpoint_dir(spark)
+    rows = staged(spark, folder, with_file=True).checkpoint()
+    titles = warehouse.upsert_titles(warehouse.staged_upsert_source(rows), feed.warehouse_titles(spark, folder))
+    return warehouse.refresh_related(rows, titles.checkpoint(), feed.warehouse_related(spark, folder))
+
+
 def seed_default_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The parent table, seeded with the default titles only when it is empty."""
     return warehouse.seed_if_empty(feed.warehouse_titles(spark, folder), feed.seed_titles(spark, folder))

@@ -69,6 +69,21 @@ SELECT coalesce(w.job_title, s.job_title) AS job_title, coalesce(s.new_count, w.
        WHEN s.new_count = w.pdl_count THEN 'unchanged' ELSE 'updated' END AS action
 FROM warehouse_titles w FULL OUTER JOIN win s ON w.job_title = s.job_title"""
 
+REFRESH_WAREHOUSE_SQL = f"""WITH {FEED_PROFILE_CTES},
+win AS (SELECT title AS job_title, arg_max(pdl_count, (arrived_at, file_id)) AS new_count
+        FROM stage WHERE pdl_count IS NOT NULL GROUP BY title),
+parent AS (SELECT coalesce(w.job_title, s.job_title) AS job_title, coalesce(s.new_count, w.pdl_count) AS pdl_count
+           FROM warehouse_titles w FULL OUTER JOIN win s ON w.job_title = s.job_title),
+pairs AS (SELECT DISTINCT title AS job_title, unnest(top_related_titles) AS related_title FROM stage),
+new AS (SELECT * FROM pairs p WHERE job_title IN (SELECT job_title FROM parent)
+        AND NOT EXISTS (SELECT 1 FROM warehouse_related r
+                        WHERE r.job_title = p.job_title AND r.related_title = p.related_title)),
+child AS (SELECT id, job_title, related_title FROM warehouse_related
+          UNION ALL
+          SELECT (SELECT coalesce(max(id), 0) FROM warehouse_related)
+                 + row_number() OVER (ORDER BY job_title, related_title), job_title, related_title FROM new)
+SELECT c.id, c.job_title, c.related_title, p.pdl_count FROM child c LEFT JOIN parent p ON p.job_title = c.job_title"""
+
 SEED_DEFAULT_TITLES_SQL = """
 SELECT job_title, pdl_count FROM warehouse_titles
 UNION ALL

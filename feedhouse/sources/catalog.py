@@ -67,10 +67,9 @@ def read_staging(spark: SparkSession, root: str, table: str | None = None) -> Da
     return df.where(F.col("table_name") == table) if table else df
 
 
-def staging_load_log(staged: DataFrame, records: DataFrame) -> DataFrame:
-    """Per source file: records read and titles staged (written next to the staging tables)."""
-    titles = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_titles"))
-    return records.join(titles, "source_file", "left")
+def write_load_log(log: DataFrame, path: str) -> None:
+    """Append a staging run's log (``operators.staging.staging_load_log``) with the time of writing."""
+    log.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(path)
 
 
 def load_warehouse(spark: SparkSession, staged: DataFrame, titles_path: str, related_path: str,
