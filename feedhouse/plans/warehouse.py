@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.arrays import array_literal, split_array_literal
 from feedhouse.functions.rows import content_uuid, row_json
-from feedhouse.operators import views, warehouse
+from feedhouse.operators import loads, views, warehouse
 from feedhouse.operators.warehouse import DEFAULT_TABLE
 from feedhouse.plans.feed import staged
 from feedhouse.session import checkpoint_dir
@@ -78,6 +78,13 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.refresh_related(rows, titles.checkpoint(), feed.warehouse_related(spark, folder))
 
 
+def warehouse_load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every requested warehouse load with its outcome, row counts and violations."""
+    return loads.warehouse_load_history(feed.read_table(spark, folder, "load_requests"),
+                                        feed.read_table(spark, folder, "load_titles"),
+                                        feed.warehouse_titles(spark, folder))
+
+
 def seed_default_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The parent table, seeded with the default titles only when it is empty."""
     return warehouse.seed_if_empty(feed.warehouse_titles(spark, folder), feed.seed_titles(spark, folder))
