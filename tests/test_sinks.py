@@ -135,3 +135,11 @@ def test_csv_folder_stream_takes_new_files_only(spark, scratch):
     status = spark.read.parquet(os.path.join(root, "status"))
     assert sorted((r["batch"], r["status"]) for r in status.collect()) == [
         (0, "loaded"), (0, "rejected_long_record"), (1, "loaded")]
+
+
+def test_load_log_keeps_every_run(spark, scratch):
+    log = spark.createDataFrame([(1, "a.csv", "loaded", 3)], "file_id bigint, file_name string, status string, n_titles bigint")
+    for _ in range(2):
+        catalog.write_load_log(log, f"{scratch}/log")
+    kept = spark.read.parquet(f"{scratch}/log")
+    assert kept.count() == 2 and kept.where("logged_at is null").isEmpty()
