@@ -136,12 +136,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .select(F.col("id").alias("key"), "at", "window", "slots"))
     lined_up = (found.join(items, "window").where(F.size("slots") == F.size("item_slots"))
                 .groupBy("key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg(F.first("total").alias("total"), F.countDistinct("item_at").alias("n"),
+                .agg(F.first("total").alias("total"), F.collect_set("item_at").alias("places"),
                      F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"))
                 .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))))
-    leaks = (lined_up.groupBy("key", "item_id").agg(F.first("total").alias("total"), F.sum("n").alias("n"))
+    # A window of the item counts once, however often the document repeats it.
+    n = F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort("places")))))
+    leaks = (lined_up.groupBy("key", "item_id").agg(F.first("total").alias("total"), n.alias("n"))
              .where((F.col("n") >= F.col("total") * SHARE) | (F.col("n") >= LONG_RUN))
-             .select("key", "item_id", F.least(F.lit(1.0), F.col("n") / F.col("total")).alias("share")))
+             .select("key", "item_id", (F.col("n") / F.col("total")).alias("share")))
     ids = docs.select("doc_id", row_key().alias("key"))
     return ids.join(leaks, "key").distinct().select("doc_id", "key", "item_id", "share")
 

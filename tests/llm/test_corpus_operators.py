@@ -115,6 +115,19 @@ def test_leaks_with_other_numbers(spark):
     assert sorted(r["doc_id"] for r in decontamination.remove_leaks(table, bench).collect()) == [3, 4, 5, 6]
 
 
+def _leaks(spark, items, texts):
+    """(text, item) of every leak; both are named by their place in the lists."""
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    return sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(table, bench).collect())
+
+
+def test_repeated_line_counts_once(spark):
+    item = " ".join(f"w{chr(97 + i)}" for i in range(20))
+    line = "something else " + " ".join(item.split()[5:13]) + " and more\n"
+    assert _leaks(spark, [item], [line * 9, line + item]) == [(1, 0)]
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs):
     import sentencepiece
 
