@@ -50,65 +50,76 @@ class _Codes(dict):
         return code
 
 
-def _template(tokens: list[str], codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
-    """(token hashes with placeholders, which places are placeholders)."""
+def _template(tokens: list[str], codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(token hashes, the same with placeholders, which places are placeholders)."""
     code = np.fromiter(map(codes.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
     kind = (code & np.uint64(15)).astype(np.uint8)
     before = np.concatenate([[_END], kind[:-1]])
     number = (kind & _NUMBER) > 0
     name = ((kind & _CAPITAL) > 0) & ((before & _END) == 0) & ~number
     unit = ((kind & _UNIT) > 0) & ((before & _NUMBER) > 0) & ~number
-    hashes = code >> np.uint64(4)
+    words = code >> np.uint64(4)
+    hashes = words.copy()
     hashes[number], hashes[unit], hashes[name] = 1, 2, 3
-    return hashes, number | name | unit
+    return words, hashes, number | name | unit
 
 
-def _windows(tokens: list[str], codes: _Codes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(starts, hashes) of the windows at least half of whose tokens are no placeholders."""
-    n = len(tokens) - width + 1
-    if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes, slots = _template(tokens, codes)
+def _rolled(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every window of ``width`` tokens."""
+    n = len(hashes) - width + 1
     total = np.full(n, width, np.uint64)
     for j in range(width):
         total *= np.uint64(0x9E3779B97F4A7C15)
         total += hashes[j:j + n]
-    total ^= total >> np.uint64(32)  # the filter looks at the low bits
+    return total ^ total >> np.uint64(32)  # the filter looks at the low bits
+
+
+def _windows(words: np.ndarray, hashes: np.ndarray, slots: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes of all windows, which of them are templates).
+
+    A window with more placeholders than words would fit too many texts; its real words are hashed instead.
+    """
+    if len(words) < width:
+        return np.empty(0, np.uint64), np.empty(0, bool)
     open_slots = np.concatenate([[0], np.cumsum(slots)])
-    starts = np.flatnonzero(open_slots[width:] - open_slots[:-width] <= width // 2)
-    return starts, total[starts]
+    template = open_slots[width:] - open_slots[:-width] <= width // 2
+    found = _rolled(hashes, width)
+    if not template.all():
+        found = np.where(template, found, _rolled(words, width))
+    return found, template
 
 
 def _window_rows(widths: list[int], allowed: np.ndarray | None, whole_items: bool):
-    """A function for mapInPandas from (id, text) to rows (id, at, total, window, slots)."""
+    """A function for mapInPandas from (id, text) to rows of ``_ROWS``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = _Codes()
         for batch in batches:
-            ids, at, total, window, values = [], [], [], [], []
+            rows = []
             for key, text in zip(batch["id"], batch["text"]):
                 tokens = text.split()
+                if len(tokens) < SHORTEST_ITEM:
+                    continue
+                words, hashes, slots = _template(tokens, codes)
                 for width in ([min(WINDOW, len(tokens))] if whole_items else widths):
-                    if width < SHORTEST_ITEM:
-                        continue
-                    starts, found = _windows(tokens, codes, width)
-                    count = len(starts)
-                    if allowed is not None and count:
-                        hit = allowed[(found & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)]
-                        starts, found = starts[hit], found[hit]
-                    if len(starts):
-                        slots = _template(tokens, codes)[1]
-                        for s, h in zip(starts.tolist(), found.astype(np.int64).tolist()):
-                            ids.append(key), at.append(s), total.append(count), window.append(h)
-                            values.append([tokens[k].strip(_STRIP) for k in range(s, s + width) if slots[k]])
-                if len(ids) >= 20_000:
-                    yield pd.DataFrame({"id": ids, "at": at, "total": total, "window": window, "slots": values})
-                    ids, at, total, window, values = [], [], [], [], []
-            if ids:
-                yield pd.DataFrame({"id": ids, "at": at, "total": total, "window": window, "slots": values})
+                    found, template = _windows(words, hashes, slots, width)
+                    total, templates = len(found), int(template.sum())
+                    starts = np.arange(total)
+                    if allowed is not None:
+                        starts = np.flatnonzero(allowed[(found & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)])
+                    for s, h, t in zip(starts.tolist(), found[starts].astype(np.int64).tolist(), template[starts].tolist()):
+                        values = [tokens[k].strip(_STRIP) for k in range(s, s + width) if slots[k]]
+                        rows.append((key, s, t, total, templates, h, values))
+                if len(rows) >= 20_000:
+                    yield pd.DataFrame(rows, columns=_COLUMNS)
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=_COLUMNS)
     return run
 
 
-_ROWS = "id bigint, at int, total int, window bigint, slots array<string>"
+# One row per window: its place, whether it is a template, how many windows and templates the text has.
+_ROWS = "id bigint, at int, template boolean, total int, templates int, window bigint, slots array<string>"
+_COLUMNS = [column.split()[0] for column in _ROWS.split(", ")]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -122,8 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = (benchmark.where(F.col("text").isNotNull())
              .select(F.col("item_id").cast("bigint").alias("id"), "text").distinct()
              .mapInPandas(_window_rows([], None, True), _ROWS))
-    items = stored(items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "total", "window",
-                                F.col("slots").alias("item_slots")))
+    items = stored(items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "template", "total",
+                                "templates", "window", F.col("slots").alias("item_slots")))
     # At most 2^FILTER_BITS numbers, however large the benchmark is.
     places = items.select((F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)).cast("int").alias("p")).distinct()
     allowed = np.zeros(1 << FILTER_BITS, bool)
@@ -136,14 +147,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .select(F.col("id").alias("key"), "at", "window", "slots"))
     lined_up = (found.join(items, "window").where(F.size("slots") == F.size("item_slots"))
                 .groupBy("key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg(F.first("total").alias("total"), F.collect_set("item_at").alias("places"),
+                .agg(F.first("total").alias("total"), F.first("templates").alias("templates"),
+                     F.collect_set("item_at").alias("places"),
+                     F.collect_set(F.when(F.col("template"), F.col("item_at"))).alias("template_places"),
                      F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"))
                 .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))))
     # A window of the item counts once, however often the document repeats it.
-    n = F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort("places")))))
-    leaks = (lined_up.groupBy("key", "item_id").agg(F.first("total").alias("total"), n.alias("n"))
-             .where((F.col("n") >= F.col("total") * SHARE) | (F.col("n") >= LONG_RUN))
-             .select("key", "item_id", (F.col("n") / F.col("total")).alias("share")))
+    count = lambda places: F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort(places)))))
+    leaks = (lined_up.groupBy("key", "item_id")
+             .agg(F.first("total").alias("total"), F.first("templates").alias("templates"),
+                  count("places").alias("n"), count("template_places").alias("n_templates"))
+             # Only templates can match where values were exchanged, so their own share counts as well.
+             .withColumn("share", F.greatest(F.col("n") / F.col("total"),
+                                             F.when(F.col("templates") > 0, F.col("n_templates") / F.col("templates"))))
+             .where((F.col("share") >= SHARE) | (F.col("n") >= LONG_RUN))
+             .select("key", "item_id", "share"))
     ids = docs.select("doc_id", row_key().alias("key"))
     return ids.join(leaks, "key").distinct().select("doc_id", "key", "item_id", "share")
 

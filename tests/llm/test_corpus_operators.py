@@ -128,6 +128,11 @@ def test_repeated_line_counts_once(spark):
     assert _leaks(spark, [item], [line * 9, line + item]) == [(1, 0)]
 
 
+def test_item_of_numbers_is_found_word_for_word(spark):
+    item = "Add 12 34 56 78 90 11 22 33 44 55 together"
+    assert _leaks(spark, [item], ["So: " + item, item.translate(str.maketrans("123456789", "234567891"))]) == [(0, 0)]
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs):
     import sentencepiece
 
