@@ -4,10 +4,14 @@ Every text becomes a template: numbers, units and names turn into typed placehol
 template tokens are hashed and joined between documents and benchmark. Where windows of one item line
 up in a document, the values behind the placeholders must agree: one value of the item always stands
 for one value of the document. Enough consistent windows mark the document.
+
+Whether the capitalised word that opens a sentence is a name cannot be seen. So there are two templates,
+one that keeps these words and one that takes them for names, and either can find an item.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +27,7 @@ SHORTEST_ITEM = 5
 SHARE = 0.5         # part of an item's windows that marks a document
 LONG_RUN = 25       # windows that mark it whatever the item's length
 FILTER_BITS = 20    # size of the filter that spares documents most of the join
+PROBES = (0, 20)    # the bits of a window's hash from which the filter is asked
 CACHED_TOKENS = 400_000
 
 # Words that count as units when a number stands before them.
@@ -50,18 +55,24 @@ class _Codes(dict):
         return code
 
 
-def _template(tokens: list[str], codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(token hashes, the same with placeholders, which places are placeholders)."""
+def _templates(tokens: list[str], codes: _Codes) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """(token hashes, [(the same with placeholders, which places are placeholders)]).
+
+    The first template keeps capitalised words that open a sentence, the second takes them for names.
+    """
     code = np.fromiter(map(codes.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
     kind = (code & np.uint64(15)).astype(np.uint8)
     before = np.concatenate([[_END], kind[:-1]])
     number = (kind & _NUMBER) > 0
-    name = ((kind & _CAPITAL) > 0) & ((before & _END) == 0) & ~number
     unit = ((kind & _UNIT) > 0) & ((before & _NUMBER) > 0) & ~number
+    capital = ((kind & _CAPITAL) > 0) & ~number
     words = code >> np.uint64(4)
-    hashes = words.copy()
-    hashes[number], hashes[unit], hashes[name] = 1, 2, 3
-    return words, hashes, number | name | unit
+    templates = []
+    for name in (capital & ((before & _END) == 0), capital):
+        hashes = words.copy()
+        hashes[number], hashes[unit], hashes[name] = 1, 2, 3
+        templates.append((hashes, number | name | unit))
+    return words, templates
 
 
 def _rolled(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -99,16 +110,21 @@ def _window_rows(widths: list[int], allowed: np.ndarray | None, whole_items: boo
                 tokens = text.split()
                 if len(tokens) < SHORTEST_ITEM:
                     continue
-                words, hashes, slots = _template(tokens, codes)
-                for width in ([min(WINDOW, len(tokens))] if whole_items else widths):
+                words, both = _templates(tokens, codes)
+                widths_here = [min(WINDOW, len(tokens))] if whole_items else widths
+                for width, (names, (hashes, slots)) in itertools.product(widths_here, enumerate(both)):
+                    if names and width < WINDOW:  # too few words to tell a renamed item from a common phrase
+                        continue
                     found, template = _windows(words, hashes, slots, width)
+                    found = found ^ np.uint64(names * 0x5851F42D4C957F2D)
                     total, templates = len(found), int(template.sum())
                     starts = np.arange(total)
                     if allowed is not None:
-                        starts = np.flatnonzero(allowed[(found & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)])
+                        probes = [(found >> np.uint64(p) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64) for p in PROBES]
+                        starts = np.flatnonzero(allowed[probes[0]] & allowed[probes[1]])
                     for s, h, t in zip(starts.tolist(), found[starts].astype(np.int64).tolist(), template[starts].tolist()):
                         values = [tokens[k].strip(_STRIP) for k in range(s, s + width) if slots[k]]
-                        rows.append((key, s, t, total, templates, h, values))
+                        rows.append((key, names, s, t, total, templates, h, values))
                 if len(rows) >= 20_000:
                     yield pd.DataFrame(rows, columns=_COLUMNS)
                     rows = []
@@ -117,8 +133,9 @@ def _window_rows(widths: list[int], allowed: np.ndarray | None, whole_items: boo
     return run
 
 
-# One row per window: its place, whether it is a template, how many windows and templates the text has.
-_ROWS = "id bigint, at int, template boolean, total int, templates int, window bigint, slots array<string>"
+# One row per window: which template made it (1: openers are names), its place, whether it has placeholders'
+# hashes or real words, and how many windows of all and of the former kind the text has.
+_ROWS = "id bigint, names int, at int, template boolean, total int, templates int, window bigint, slots array<string>"
 _COLUMNS = [column.split()[0] for column in _ROWS.split(", ")]
 
 
@@ -133,10 +150,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = (benchmark.where(F.col("text").isNotNull())
              .select(F.col("item_id").cast("bigint").alias("id"), "text").distinct()
              .mapInPandas(_window_rows([], None, True), _ROWS))
-    items = stored(items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "template", "total",
-                                "templates", "window", F.col("slots").alias("item_slots")))
+    items = stored(items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "names", "template",
+                                "total", "templates", "window", F.col("slots").alias("item_slots")))
     # At most 2^FILTER_BITS numbers, however large the benchmark is.
-    places = items.select((F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)).cast("int").alias("p")).distinct()
+    probes = [F.shiftrightunsigned("window", p).bitwiseAND((1 << FILTER_BITS) - 1).cast("int") for p in PROBES]
+    places = items.select(F.explode(F.array(*probes)).alias("p")).distinct()
     allowed = np.zeros(1 << FILTER_BITS, bool)
     allowed[[r.p for r in places.collect()]] = True
     short = benchmark.select(F.size(F.split(F.trim(F.regexp_replace(text_of(), r"\s+", " ")), " ")).alias("n"))
@@ -146,7 +164,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .mapInPandas(_window_rows(widths, allowed, False), _ROWS)
              .select(F.col("id").alias("key"), "at", "window", "slots"))
     lined_up = (found.join(items, "window").where(F.size("slots") == F.size("item_slots"))
-                .groupBy("key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+                .groupBy("key", "item_id", "names", (F.col("at") - F.col("item_at")).alias("shift"))
                 .agg(F.first("total").alias("total"), F.first("templates").alias("templates"),
                      F.collect_set("item_at").alias("places"),
                      F.collect_set(F.when(F.col("template"), F.col("item_at"))).alias("template_places"),
@@ -154,14 +172,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))))
     # A window of the item counts once, however often the document repeats it.
     count = lambda places: F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort(places)))))
-    leaks = (lined_up.groupBy("key", "item_id")
+    leaks = (lined_up.groupBy("key", "item_id", "names")
              .agg(F.first("total").alias("total"), F.first("templates").alias("templates"),
                   count("places").alias("n"), count("template_places").alias("n_templates"))
              # Only templates can match where values were exchanged, so their own share counts as well.
              .withColumn("share", F.greatest(F.col("n") / F.col("total"),
                                              F.when(F.col("templates") > 0, F.col("n_templates") / F.col("templates"))))
              .where((F.col("share") >= SHARE) | (F.col("n") >= LONG_RUN))
-             .select("key", "item_id", "share"))
+             .groupBy("key", "item_id").agg(F.max("share").alias("share")))
     ids = docs.select("doc_id", row_key().alias("key"))
     return ids.join(leaks, "key").distinct().select("doc_id", "key", "item_id", "share")
 

@@ -133,6 +133,14 @@ def test_item_of_numbers_is_found_word_for_word(spark):
     assert _leaks(spark, [item], ["So: " + item, item.translate(str.maketrans("123456789", "234567891"))]) == [(0, 0)]
 
 
+def test_renamed_sentence_openers(spark):
+    item = ("Anna has 12 apples. Anna gives 5 apples to Ben. Anna buys 7 more apples. "
+            "How many apples does Anna have now?")
+    renamed = item.replace("Anna", "Clara")
+    mixed_up = renamed.replace("Clara buys", "Ben buys")
+    assert _leaks(spark, [item], [item, "Next. " + renamed, mixed_up]) == [(0, 0), (1, 0)]
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs):
     import sentencepiece
 
