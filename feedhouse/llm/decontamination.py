@@ -25,7 +25,8 @@ from feedhouse.llm.common import row_key, stored, text_of
 WINDOW = 8          # template tokens; items of 5 to 7 tokens are one window of their own length
 SHORTEST_ITEM = 5
 SHARE = 0.5         # part of an item's windows that marks a document
-LONG_RUN = 25       # windows that mark it whatever the item's length
+STRETCH = 13        # words in one piece that mark it whatever the item's length
+LONG_RUN = 25       # windows that mark it also when they are not in one piece
 FILTER_BITS = 20    # size of the filter that spares documents most of the join
 PROBES = (0, 20)    # the bits of a window's hash from which the filter is asked
 CACHED_TOKENS = 400_000
@@ -169,16 +170,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                      F.collect_set("item_at").alias("places"),
                      F.collect_set(F.when(F.col("template"), F.col("item_at"))).alias("template_places"),
                      F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"))
-                .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))))
+                .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots"))))
+                .withColumn("places", F.array_sort("places")))
+    more = STRETCH - WINDOW  # a stretch is a window and this many that follow it one by one
+    stretch = F.exists(F.transform("places", lambda p, i: F.get("places", i + more) - p), lambda d: d == more)
     # A window of the item counts once, however often the document repeats it.
     count = lambda places: F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort(places)))))
     leaks = (lined_up.groupBy("key", "item_id", "names")
              .agg(F.first("total").alias("total"), F.first("templates").alias("templates"),
+                  F.max(F.coalesce(stretch, F.lit(False))).alias("stretch"),
                   count("places").alias("n"), count("template_places").alias("n_templates"))
              # Only templates can match where values were exchanged, so their own share counts as well.
              .withColumn("share", F.greatest(F.col("n") / F.col("total"),
                                              F.when(F.col("templates") > 0, F.col("n_templates") / F.col("templates"))))
-             .where((F.col("share") >= SHARE) | (F.col("n") >= LONG_RUN))
+             .where((F.col("share") >= SHARE) | F.col("stretch") | (F.col("n") >= LONG_RUN))
              .groupBy("key", "item_id").agg(F.max("share").alias("share")))
     ids = docs.select("doc_id", row_key().alias("key"))
     return ids.join(leaks, "key").distinct().select("doc_id", "key", "item_id", "share")

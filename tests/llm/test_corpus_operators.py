@@ -141,6 +141,12 @@ def test_renamed_sentence_openers(spark):
     assert _leaks(spark, [item], [item, "Next. " + renamed, mixed_up]) == [(0, 0), (1, 0)]
 
 
+def test_excerpt_of_a_long_item(spark):
+    words = [f"w{a}{b}" for a in "abcdef" for b in "ghijklmnop"][:59]
+    texts = ["before " + " ".join(words[9:9 + n]) + " after" for n in (31, 22, 13, 12)]
+    assert _leaks(spark, [" ".join(words)], texts) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs):
     import sentencepiece
 
