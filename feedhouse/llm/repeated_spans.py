@@ -4,6 +4,11 @@ Runs of consecutive sentences slide over every text: from each sentence forwards
 sentence backwards, the shortest run of at least ``RUN_WORDS`` words. The hashes of all runs meet in
 one grouping; every sentence inside a run that is not its first occurrence is cut. As a run depends on
 its own sentences alone, a shared passage gives the same runs wherever it stands.
+
+Passages that start or end inside a sentence are found by words: every stretch of ``PASSAGE`` words
+that occurred before is cut, whatever its sentences. Hashing all stretches would make a row per word, so
+anchors are compared first: of ``PASSAGE - ANCHOR + 1`` neighbouring runs of ``ANCHOR`` words the one with
+the smallest hash. Equal stretches have equal anchors; only stretches around repeated anchors are hashed.
 """
 
 from __future__ import annotations
@@ -11,15 +16,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm.common import cut_spans, row_key, stored, text_of
 
 RUN_WORDS = 20       # least words in a run of two or more sentences
 SENTENCE_WORDS = 50  # a sentence of this length is a run by itself
+PASSAGE = 51         # words of a repeated stretch that is cut wherever its sentences begin
+ANCHOR = 26
+CACHED_WORDS = 400_000
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
 
 
@@ -70,6 +79,104 @@ def _run_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=columns)
 
 
+class _WordHashes(dict):
+    """Word -> 64-bit hash."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = code = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return code
+
+
+def _over(values: np.ndarray, width: int, join) -> np.ndarray:
+    """``join`` over every ``width`` neighbours, by doubling; the last two parts may overlap."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = join(values[:-step], values[step:])
+        have += step
+    return values
+
+
+def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    h = (a ^ a >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + b
+    return (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places, hashes) of the anchors in a text of these word hashes."""
+    if len(words) < PASSAGE:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    runs, near = _over(words, ANCHOR, _mix), PASSAGE - ANCHOR + 1
+    smallest = _over(runs, near, np.minimum)
+    # A run is an anchor if it is the smallest of any group it belongs to.
+    edge = np.zeros(near - 1, np.uint64)
+    at = np.flatnonzero(runs == _over(np.concatenate([edge, smallest, edge]), near, np.maximum))
+    return at, runs[at]
+
+
+def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    codes = _WordHashes()
+    for batch in batches:
+        keys, places, runs = [], [], []
+        for key, text in zip(batch["key"], batch["text"]):
+            words = text.split()
+            at, found = anchors(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)))
+            keys.append(np.full(len(at), key, np.int64)), places.append(at), runs.append(found)
+        if keys:
+            yield pd.DataFrame({"run": np.concatenate(runs).view(np.int64), "key": np.concatenate(keys),
+                                "at": np.concatenate(places).astype(np.int32)})
+
+
+def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of the stretches that hold one of the anchors ``places``, each up to the word that follows."""
+    codes = _WordHashes()
+    for batch in batches:
+        parts, size = [], 0
+        for doc_id, key, text, places in zip(batch["doc_id"], batch["key"], batch["text"], batch["places"]):
+            words = text.split()
+            hashes = _over(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), PASSAGE, _mix)
+            begins = np.array([m.start() for m in re.finditer(r"\S+", text)] + [len(text)], np.int32)
+            wanted = np.zeros(len(hashes) + PASSAGE, np.int32)
+            places = np.asarray(places)
+            np.add.at(wanted, np.maximum(places - (PASSAGE - ANCHOR), 0), 1)
+            np.add.at(wanted, places + 1, -1)
+            at = np.flatnonzero(np.cumsum(wanted)[:len(hashes)])
+            parts.append((hashes[at].view(np.int64), np.full(len(at), doc_id, np.int64), np.full(len(at), key, np.int64),
+                          begins[at], begins[at + PASSAGE]))
+            size += len(at)
+            if size >= 200_000:
+                yield _table(parts)
+                parts, size = [], 0
+        if parts:
+            yield _table(parts)
+
+
+def _table(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(["run", "doc_id", "key", "start", "end"], map(np.concatenate, zip(*parts)))))
+
+
+def _repeated_stretches(rows: DataFrame) -> DataFrame:
+    """(doc_id, key, start, end, first) of the stretches of ``PASSAGE`` words that occurred before."""
+    found = stored(rows.mapInPandas(_anchor_rows, "run bigint, key bigint, at int"))
+    place = F.struct("key", "at")
+    again = found.groupBy("run").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("run")
+    places = found.join(again, "run").groupBy("key").agg(F.collect_set("at").alias("places"))
+    runs = stored(rows.join(places, "key").select("doc_id", "key", "text", "places")
+                  .mapInPandas(_stretch_rows, "run bigint, doc_id bigint, key bigint, start int, end int"))
+    # In text that repeats itself a stretch may overlap its own first occurrence, which stays.
+    overlaps = (F.col("key") == F.col("first.key")) & (F.col("start") < F.col("first.end"))
+    return _later(runs, F.struct("doc_id", "key", "start", "end")).where(~overlaps)
+
+
+def _later(runs: DataFrame, place: Column) -> DataFrame:
+    """The runs that are not the first of their hash, with the place of the first."""
+    first = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .where(F.col("first") != F.col("last")).select("run", "first"))
+    return runs.join(first, "run").where(place != F.col("first"))
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, key, spans, first_docs): what each document repeats, and which documents hold it first.
 
@@ -80,12 +187,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)).cast("long")).alias("doc_id"),
                        row_key().alias("key"), text_of().alias("text"))
     runs = stored(rows.mapInPandas(_run_rows, "run bigint, doc_id bigint, key bigint, start int, end int"))
-    place = F.struct("doc_id", "key", "start")
-    first = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where(F.col("first") != F.col("last")).select("run", "first"))
-    later = runs.join(first, "run").where(place != F.col("first"))
+    columns = ["doc_id", "key", "start", "end", F.col("first.doc_id").alias("first_doc")]
+    later = (_later(runs, F.struct("doc_id", "key", "start")).select(*columns)
+             .unionByName(_repeated_stretches(rows).select(*columns)))
     found = later.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
-                                               F.array_sort(F.collect_set("first.doc_id")).alias("first_docs"))
+                                               F.array_sort(F.collect_set("first_doc")).alias("first_docs"))
     return found.withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))
 
 

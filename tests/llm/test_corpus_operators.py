@@ -191,6 +191,21 @@ def test_repeated_passage_is_cut_once(spark):
     assert repeated_spans.remove_repeats(table, changed_only=True).count() == 1
 
 
+def test_passage_that_starts_inside_a_sentence(spark):
+    rng = random.Random(21)
+    words = lambda n: " ".join(f"{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(n))
+    whole, split, short = words(60), f"{words(25)}. {words(6)}. {words(25)}", words(50)
+    texts = [f"{words(9)} {p} {words(9)}." for p in (whole, split, short)]
+    ends = [(words(7), words(8)) for _ in texts]
+    later = [f"{a} {p} {b}." for p, (a, b) in zip((whole, split, short), ends)]
+    table = spark.createDataFrame(list(enumerate(texts + later + ["word " * 3_000])), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"] for r in repeated_spans.remove_repeats(table).collect()}
+    assert [got[i] for i in range(3)] == texts
+    assert [got[3], got[4]] == [f"{a} {b}." for a, b in ends[:2]]
+    assert got[5] == later[2]
+    assert got[6] == "word " * 51
+
+
 def test_languages_on_held_out_text(spark):
     rng = random.Random(4)
     endings = {"aa": ["tion", "ing", "the"], "bb": ["keit", "ung", "sch"], "cc": ["eaux", "ção", "ère"]}
