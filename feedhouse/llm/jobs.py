@@ -61,9 +61,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that repeat passages of earlier ones, with these passages cut from the text."""
+    """All documents, with the passages cut from the text that earlier ones hold."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return repeated_spans.remove_repeats(docs, changed_only=True)
+    return repeated_spans.remove_repeats(docs)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

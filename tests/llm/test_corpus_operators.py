@@ -13,7 +13,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from feedhouse.llm import (decontamination, fingerprints, language_id, mixing, near_duplicates, quality,
+from feedhouse.llm import (decontamination, fingerprints, jobs, language_id, mixing, near_duplicates, quality,
                            repeated_spans, secret_scan, token_counts, url_filter)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size int, `key` string"
@@ -206,6 +206,11 @@ def test_passage_that_starts_inside_a_sentence(spark):
     assert got[6] == "word " * 51
 
 
+def test_documents_without_repeats_stay(spark, docs, texts, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert jobs.repeated_passages(spark, scratch).count() == len(texts)
+
+
 def test_languages_on_held_out_text(spark):
     rng = random.Random(4)
     endings = {"aa": ["tion", "ing", "the"], "bb": ["keit", "ung", "sch"], "cc": ["eaux", "ção", "ère"]}
