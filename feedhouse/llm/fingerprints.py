@@ -2,9 +2,9 @@
 
 A run of ``K`` words is kept as an anchor when the smallest hash among its inner runs of ``S`` words
 lies at its first or last place. Whether a run is kept depends on its own words alone, so a passage
-gives the same anchors in every document that holds it, wherever it stands. A fingerprint is the
-smallest ``SKETCH`` anchor values of the whole text; two fingerprints estimate the share of anchors
-that their texts have in common.
+gives the same anchors in every document that holds it, wherever it stands. A fingerprint has all
+anchors of the text with their positions. Two fingerprints are compared by anchors in line: an anchor,
+the one after it and the distance between them count together.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from feedhouse.llm.common import let, row_key, text_of
 
 K, S = 5, 2
-SKETCH = 128
 BUCKET_BYTES = 16 << 20
 
 
@@ -45,20 +44,25 @@ def syncmers(text: Column) -> Column:
     return let(F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " "), anchors)
 
 
-def fingerprint(text: Column) -> Column:
-    """array<bigint>: the smallest ``SKETCH`` distinct anchor values in ascending order."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(syncmers(text), lambda s: s["anchor"]))), 1, SKETCH)
-
-
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors (0 to 1), from the smallest values of both sets."""
-    lowest = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    return let(lowest, lambda u: F.size(F.array_intersect(F.array_intersect(u, a), b)) / F.size(u))
+    """Share (0 to 1) of the steps from anchor to anchor that two texts have in common; a, b: see ``syncmers``."""
+    def steps(prints):
+        step = lambda s, i: F.xxhash64(s["anchor"], F.get(prints, i + 1)["at"] - s["at"], F.get(prints, i + 1)["anchor"])
+        return F.array_distinct(F.transform(prints, step))
+
+    both = F.struct(let(a, steps).alias("a"), let(b, steps).alias("b"))
+    return let(both, lambda s: let(F.size(F.array_intersect(s["a"], s["b"])),
+                                   lambda n: n / (F.size(s["a"]) + F.size(s["b"]) - n)))
 
 
 def as_text(prints: Column) -> Column:
-    """The fingerprint as a string of 8 hexadecimal digits for each value."""
-    return F.array_join(F.transform(prints, lambda v: F.lpad(F.lower(F.hex(v)), 8, "0")), "")
+    """The fingerprint as a string: for each anchor 8 hexadecimal digits, then its distance from the one before.
+
+    Among any ``K - S`` neighbouring runs one is an anchor, so the distance has one digit.
+    """
+    before = lambda i: F.when(i > 0, F.get(prints, i - 1)["at"]).otherwise(0)
+    return F.array_join(F.transform(prints, lambda s, i: F.concat(F.lpad(F.lower(F.hex(s["anchor"])), 8, "0"),
+                                                                  (s["at"] - before(i)).cast("string"))), "")
 
 
 def with_next(docs: DataFrame, columns: dict[str, Column], spread: int | None = None) -> DataFrame:
@@ -107,15 +111,17 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next. A
     missing text counts as empty; repeated rows give repeated results; an empty table an empty one.
     """
-    rows = with_next(docs, {"text": text_of(), "prints": fingerprint(text_of())})
+    rows = with_next(docs, {"text": text_of()})
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half),
                       F.substring(F.col("next_text"), F.lit(1), half))
-    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "prints", "next_prints",
-                       let(edited, lambda t: F.struct(F.sha2(t, 256).alias("sha"), fingerprint(t).alias("prints")))
-                       .alias("edited"))
-    return rows.select("doc_id", "n_chars", F.col("edited.sha").alias("edited_sha256"),
-                       as_text(F.col("prints")).alias("fingerprint"),
-                       as_text(F.col("edited.prints")).alias("edited_fingerprint"),
-                       likeness(F.col("prints"), F.col("edited.prints")).alias("near_edited"),
-                       likeness(F.col("prints"), F.col("next_prints")).alias("near_next"))
+
+    def results(own):
+        return let(edited, lambda text: let(syncmers(text), lambda other: F.struct(
+            F.sha2(text, 256).alias("edited_sha256"), as_text(own).alias("fingerprint"),
+            as_text(other).alias("edited_fingerprint"), likeness(own, other).alias("near_edited"),
+            likeness(own, syncmers(F.col("next_text"))).alias("near_next"))))
+
+    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"),
+                       let(syncmers(F.col("text")), results).alias("found"))
+    return rows.select("doc_id", "n_chars", "found.*")

@@ -90,6 +90,18 @@ def test_fingerprints_use_the_next_document(docs, texts):
     assert all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in got)
 
 
+def test_fingerprints_of_long_texts(spark):
+    rng = random.Random(17)
+    words = lambda n: [f"{rng.choice(WORDS)}{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(n)]
+    shared, first = words(60), words(6_000)
+    changed = first[:3_000] + words(5) + first[3_005:]
+    texts = [first, changed, words(5_000) + shared + words(900), shared + words(6_000), words(6_000)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(table).collect()}
+    assert got[0]["fingerprint"] != got[1]["fingerprint"] and 0.99 < got[0]["near_next"] < 1
+    assert 0 < got[2]["near_next"] < 0.01 and got[3]["near_next"] == 0
+
+
 def test_quality_separates_shouting(spark):
     rng = random.Random(1)
     rows = []
