@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm import (decontamination, fingerprints, language_id, mixing, near_duplicates, quality,
-                           repeated_spans, secret_scan, token_counts, url_filter)
+                           ranked_search, repeated_spans, secret_scan, token_counts, url_filter)
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
@@ -78,3 +78,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
     return groups.select("doc_id", "group_id", "group_size")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    index = ranked_search.build_index(_table(spark, folder, "documents"))
+    return ranked_search.search(index, _table(spark, folder, "benchmark"), 10)
