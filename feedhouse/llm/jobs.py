@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm import (decontamination, fingerprints, language_id, mixing, near_duplicates, quality,
-                           ranked_search, repeated_spans, secret_scan, token_counts, url_filter)
+                           ranked_search, repeated_spans, secret_scan, token_counts, url_filter,
+                           web_archives)
+from feedhouse.session import checkpoint_dir
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
@@ -84,3 +87,12 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best by their words."""
     index = ranked_search.build_index(_table(spark, folder, "documents"))
     return ranked_search.search(index, _table(spark, folder, "benchmark"), 10)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all crawled pages into web archives, then list the records that these archives hold."""
+    archives = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    web_archives.write_archives(_table(spark, folder, "pages"), archives)
+    page = lambda column: F.regexp_replace(column, "^urn:page:", "").try_cast("bigint").alias(column)
+    return web_archives.read_archives(spark, archives).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to"))

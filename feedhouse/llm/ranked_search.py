@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from feedhouse.llm.common import stored, text_of
 
 BLOCK = 128              # postings that are packed together
-SHARD_DOCUMENTS = 4096
-SHARD_TERMS = 2_000_000  # with repeats; a shard ends when it has as many
+SHARD_DOCUMENTS = 2048
+SHARD_TERMS = 1_000_000  # with repeats; a shard ends when it has as many
 QUERIES_AT_ONCE = 1000   # sent to the tasks together; more are searched in several passes
 
 # Terms are made of ASCII letters and digits and of everything outside ASCII; only A-Z are lower-cased.
