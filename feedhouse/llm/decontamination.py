@@ -169,9 +169,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .agg(F.first("total").alias("total"), F.first("templates").alias("templates"),
                      F.collect_set("item_at").alias("places"),
                      F.collect_set(F.when(F.col("template"), F.col("item_at"))).alias("template_places"),
+                     F.collect_set(F.when(F.col("slots") == F.col("item_slots"), F.col("item_at"))).alias("copied"),
                      F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"))
-                .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots"))))
-                .withColumn("places", F.array_sort("places")))
+                .withColumn("agree", F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots"))))
+                .where(F.col("agree") | (F.size("copied") >= LONG_RUN))
+                .withColumns({"places": F.array_sort(F.when(F.col("agree"), F.col("places")).otherwise(F.col("copied"))),
+                              "template_places": F.when(F.col("agree"), F.col("template_places"))
+                              .otherwise(F.array_intersect("template_places", "copied"))}))
     more = STRETCH - WINDOW  # a stretch is a window and this many that follow it one by one
     stretch = F.exists(F.transform("places", lambda p, i: F.get("places", i + more) - p), lambda d: d == more)
     # A window of the item counts once, however often the document repeats it.

@@ -172,6 +172,11 @@ def identify_languages(docs: DataFrame, held_out: Column | None = None) -> DataF
 
 
 def keep_identified(docs: DataFrame, least: float = 0.35) -> DataFrame:
-    """The documents whose language is known: one language has at least ``least`` of the score."""
+    """The documents whose language is known: one language has at least ``least`` of the score.
+
+    Without a single labelled text there is nothing to tell languages by, and all documents stay.
+    """
+    if docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).isEmpty():
+        return docs
     rows = identify_languages(docs)
     return rows.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)

@@ -159,6 +159,16 @@ def test_excerpt_of_a_long_item(spark):
     assert _leaks(spark, [" ".join(words)], texts) == [(0, 0), (1, 0), (2, 0)]
 
 
+def test_long_copy_with_one_changed_value(spark):
+    rng = random.Random(31)
+    words = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(200)]
+    words[20] = words[90] = words[150] = "17"
+    changed = words[:90] + ["18"] + words[91:]
+    short = "Tim has 3 red balls and 3 blue balls in a box and takes 2 of them out again"
+    texts = [" ".join(words), " ".join(changed), short, short.replace("3 blue", "4 blue")]
+    assert _leaks(spark, [" ".join(words), short], texts) == [(0, 0), (1, 0), (2, 1)]
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs):
     import sentencepiece
 
@@ -236,6 +246,10 @@ def test_languages_on_held_out_text(spark):
     assert {r["lang_pred"] for r in got if r["doc_id"] >= 900} == {"und"}
 
 
+def test_documents_without_labels_pass_the_language_filter(spark, docs, texts):
+    assert language_id.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).count() == len(texts)
+
+
 def test_near_duplicates_match_brute_force(spark, docs, texts):
     rng = random.Random(8)
     base = _sentences(rng, 20).split()
