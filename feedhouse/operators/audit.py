@@ -60,8 +60,10 @@ def file_profile(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
     Columns: file_id, path, file_name, arrived_at, produced_at, header, width, status,
     table_name, n_records, n_short, replaced, max_line, title_pos, count_pos, tail_pos.
     """
+    # Readers of real files may add why one could not be read; that then is its status.
+    problem = F.col("problem") if "problem" in feed_files.columns else F.lit(None).cast("string")
     files = feed_files.select(
-        "file_id", "path", "file_name", "arrived_at", "produced_at", "header",
+        "file_id", "path", "file_name", "arrived_at", "produced_at", "header", problem.alias("problem"),
         F.when(F.col("header").isNotNull(), F.size("header")).alias("width"))
 
     stats = (record_width_histogram(feed_rows)
@@ -76,6 +78,7 @@ def file_profile(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("path") != F.concat(F.lit(IMPORT_PREFIX), name), F.lit(SKIPPED_PATH))
         .when(~name.endswith(".csv") | name.startswith("_") | name.startswith("."), F.lit(SKIPPED_NAME))
+        .when(F.col("problem").isNotNull(), F.col("problem"))
         .when(F.col("header").isNull(), F.lit(REJECTED_ZERO_BYTES))
         .when(~F.exists("header", T.is_title_header), F.lit(REJECTED_NO_TITLE))
         .when(F.coalesce(F.col("max_cells") > F.col("width"), F.lit(False)), F.lit(REJECTED_LONG_RECORD))

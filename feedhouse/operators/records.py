@@ -60,16 +60,6 @@ def loaded_records(profile: DataFrame, feed_rows: DataFrame, include_replaced: b
     return attach_files(rows, files)
 
 
-def record_fields(records: DataFrame) -> DataFrame:
-    """Add raw_title, title, raw_count, pdl_count and related to loaded records."""
-    return (records
-            .withColumn("raw_title", raw_title())
-            .withColumn("title", T.clean_title(F.col("raw_title")))
-            .withColumn("raw_count", raw_count())
-            .withColumn("pdl_count", T.parse_whole_number(F.col("raw_count")))
-            .withColumn("related", packed_related()))
-
-
 def clean_titles(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Every distinct raw title cell of loaded landings with its cleaned title and record count."""
     recs = loaded_records(profile, feed_rows)

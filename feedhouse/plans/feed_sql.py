@@ -100,6 +100,12 @@ SELECT file_id, status, table_name, n_records, n_short, replaced FROM prof"""
 CLEAN_TITLES_SQL = f"""WITH {FEED_PROFILE_CTES}
 SELECT raw_title, {_clean('raw_title')} AS title, count(*) AS n_records FROM lrec GROUP BY raw_title"""
 
+# Not a job of its own: every landing with its status and the distinct cleaned titles it holds if it loads.
+CLEANED_TITLES_PER_FILE = f"""WITH {FEED_PROFILE_CTES}
+SELECT p.file_id, p.file_name, p.arrived_at, p.status, p.n_records,
+       (SELECT count(DISTINCT {_clean('raw_title')}) FROM lrec l WHERE l.file_id = p.file_id) AS n_titles
+FROM prof p"""
+
 PACK_RELATED_TITLES_SQL = f"""WITH {FEED_PROFILE_CTES}
 SELECT file_id, line_no, related FROM lrec"""
 
