@@ -113,23 +113,26 @@ def feed_header_map(profile: DataFrame) -> DataFrame:
                         T.is_tail_header("raw_header").alias("is_tail"))
 
 
-def infer_column_types(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
+def _named_columns(profile: DataFrame) -> DataFrame:
+    return feed_header_map(profile).where(~F.col("is_tail")).select("file_id", "position", "name", "max_line")
+
+
+def infer_column_types(profile: DataFrame, feed_rows: DataFrame, by: tuple[str, ...] = ("name",)) -> DataFrame:
     """Storage type of every named, non-tail column of each loaded landing.
 
     'bigint' when every non-null cell is a whole number fitting 64 bits, else 'double' when all
     are decimal numbers, else 'boolean' when all are True/False, else 'string'; a column with
-    no value is 'double'.
+    no value is 'double'. With ``by`` of position and name, columns of equal name are typed apart.
     """
-    columns = (feed_header_map(profile).where(~F.col("is_tail"))
-               .select("file_id", "position", "name", "max_line"))
+    columns = _named_columns(profile)
     recs = attach_files(distinct_records(feed_rows), columns)
     value = T.na_to_null(F.get(F.col("cells"), F.col("position")))
     trimmed = T.trim_whitespace(value)
-    cells = recs.select("file_id", "name", value.isNull().alias("is_null"),
+    cells = recs.select("file_id", *by, value.isNull().alias("is_null"),
                         T.is_whole_number(value).alias("is_int"),
                         T.is_decimal_number(value).alias("is_num"),
                         trimmed.isin("True", "False").alias("is_bool"))
-    agg = cells.groupBy("file_id", "name").agg(
+    agg = cells.groupBy("file_id", *by).agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.count_if("is_null").alias("n_null"),
         F.count_if(~F.col("is_null") & ~F.col("is_int")).alias("_not_int"),
@@ -140,7 +143,25 @@ def infer_column_types(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
                  .when(F.col("_not_num") == 0, F.lit("double"))
                  .when(F.col("_not_bool") == 0, F.lit("boolean"))
                  .otherwise(F.lit("string")))
-    return agg.select("file_id", "name", data_type.alias("data_type"), "n_null", "n_cells")
+    return agg.select("file_id", *by, data_type.alias("data_type"), "n_null", "n_cells")
+
+
+def cast_feed_columns(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Every named, non-tail cell of loaded landings as a typed value, one row per record and column.
+
+    The value stands in the column of its type, and the other three are null. A string keeps its outer
+    spaces. A missing or empty cell and an NA token have no value.
+    """
+    types = infer_column_types(profile, feed_rows, by=("position", "name")).select("file_id", "position", "data_type")
+    columns = _named_columns(profile).join(types, ["file_id", "position"])
+    value = T.na_to_null(F.get(F.col("cells"), F.col("position")))
+    cells = (attach_files(distinct_records(feed_rows), columns)
+             .select("file_id", "line_no", "position", "name", "data_type", value.alias("value")))
+    of_type = lambda kind, result: F.when(F.col("data_type") == kind, result).alias(f"{kind}_value")
+    return cells.select("file_id", "line_no", "position", "name", "data_type",
+                        of_type("bigint", T.parse_whole_number("value")),
+                        of_type("double", T.trim_whitespace("value").try_cast("double")),
+                        of_type("boolean", T.trim_whitespace("value") == "True"), of_type("string", F.col("value")))
 
 
 def nearest_rank_quantiles(values: DataFrame, key: str, value: str, fractions=(0.5, 0.9, 0.99)) -> DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.operators import audit, records, staging
+from feedhouse.session import work_folder
 from feedhouse.sources import feed
+from feedhouse.sources.versions import VersionedTables, written
 
 
 def profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +46,8 @@ def stage_title_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot load cleanly, with every reason that applies."""
-    return records.quarantine_bad_records(profile(spark, folder), feed.feed_rows(spark, folder))
+    """Records that cannot load cleanly, with every reason that applies, written as a table of their own."""
+    return written(records.quarantine_bad_records(profile(spark, folder), feed.feed_rows(spark, folder)), "quarantine")
 
 
 def titles_lost_to_cleaning(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +82,12 @@ def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_load_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The log of a staging run: per landing its status, records read and titles staged."""
+    """Stage all landed files and log the run beside the staging tables: per landing, records read and titles staged."""
     prof = profile(spark, folder)
-    return staging.staging_load_log(prof, staging.stage_title_feed(prof, feed.feed_rows(spark, folder), with_file=True))
+    tables = VersionedTables(spark, work_folder(spark, "staging"))
+    tables.commit(staged_titles=staging.stage_title_feed(prof, feed.feed_rows(spark, folder), with_file=True))
+    tables.commit(load_log=staging.staging_load_log(prof, tables.read("staged_titles")))
+    return tables.read("load_log")
 
 
 def title_count_history(spark: SparkSession, folder: str) -> DataFrame:

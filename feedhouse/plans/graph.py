@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.operators import graph
 from feedhouse.sources import feed
+from feedhouse.sources.versions import written
 
 DEFAULT_SOURCE = "software engineer"
 
@@ -15,14 +16,14 @@ def _tables(spark: SparkSession, folder: str):
 
 
 def title_lookup_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Integer ids for every title the warehouse holds, in code-point order."""
-    return graph.title_lookup(*_tables(spark, folder))
+    """Integer ids for every title the warehouse holds, in code-point order, written as a table."""
+    return written(graph.title_lookup(*_tables(spark, folder)), "title_lookup")
 
 
 def related_title_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The child table as integer title ids with the parent's head count."""
+    """The child table as integer title ids with the parent's head count, written as a table."""
     titles, related = _tables(spark, folder)
-    return graph.related_facts(titles, related, graph.title_lookup(titles, related))
+    return written(graph.related_facts(titles, related, graph.title_lookup(titles, related)), "title_facts")
 
 
 def reciprocal_related_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,3 +87,8 @@ def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     from feedhouse.operators.records import current_titles
 
     return near_duplicates(current_titles(profile(spark, folder), feed.feed_rows(spark, folder)))
+
+
+def cast_feed_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The named cells of all loaded records as typed values, in long form."""
+    return profiling.cast_feed_columns(profile(spark, folder), feed.feed_rows(spark, folder))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from feedhouse.functions.text import WHITESPACE_CLASS_BODY
-from feedhouse.plans.feed_sql import FEED_PROFILE_CTES, _clean, _na, _trim, _whole
+from feedhouse.plans.feed_sql import FEED_PROFILE_CTES, _clean, _key, _na, _tail, _trim, _whole
 
 DAILY_FEED_VOLUME_SQL = f"""WITH {FEED_PROFILE_CTES},
 t AS (SELECT CAST(arrived_at AS DATE) AS d, count(DISTINCT {_clean('raw_title')}) AS n_titles FROM lrec GROUP BY d)
@@ -70,6 +70,26 @@ SELECT file_id, name,
        WHEN not_bool = 0 THEN 'boolean' ELSE 'string' END AS data_type, n_null, n_cells
 FROM a"""
 
+_NUMBER = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+CAST_FEED_COLUMNS_SQL = f"""WITH {FEED_PROFILE_CTES},
+hm AS (SELECT file_id, position, {_key('raw_header')} AS name
+       FROM (SELECT file_id, unnest(header) AS raw_header, unnest(range(len(header)))::INT AS position
+             FROM prof WHERE status = 'loaded')
+       WHERE NOT {_tail('raw_header')}),
+c AS (SELECT hm.*, r.line_no, {_na('r.cells[hm.position + 1]')} AS v
+      FROM (SELECT DISTINCT file_id, line_no, cells FROM feed_rows) r JOIN hm USING (file_id)),
+k AS (SELECT file_id, position,
+        CASE WHEN count(v) = 0 THEN 'double' WHEN bool_and(v IS NULL OR {_whole('v')} IS NOT NULL) THEN 'bigint'
+             WHEN bool_and(v IS NULL OR regexp_matches({_trim('v')}, {_NUMBER})) THEN 'double'
+             WHEN bool_and(v IS NULL OR {_trim('v')} IN ('True', 'False')) THEN 'boolean' ELSE 'string' END AS data_type
+      FROM c GROUP BY file_id, position)
+SELECT file_id, line_no, position, name, data_type,
+  CASE WHEN data_type = 'bigint' THEN {_whole('v')} END AS bigint_value,
+  CASE WHEN data_type = 'double' THEN TRY_CAST({_trim('v')} AS DOUBLE) END AS double_value,
+  CASE WHEN data_type = 'boolean' THEN {_trim('v')} = 'True' END AS boolean_value,
+  CASE WHEN data_type = 'string' THEN v END AS string_value
+FROM c JOIN k USING (file_id, position)"""
+
 PDL_COUNT_QUANTILES_SQL = f"""WITH {FEED_PROFILE_CTES},
 v AS (SELECT table_name, pdl_count AS x, count(*) OVER (PARTITION BY table_name) AS n,
              count(*) OVER (PARTITION BY table_name ORDER BY pdl_count

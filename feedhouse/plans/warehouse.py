@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.arrays import array_literal, split_array_literal
 from feedhouse.functions.rows import content_uuid, row_json
-from feedhouse.operators import loads, views, warehouse
+from feedhouse.operators import graph, views, warehouse
 from feedhouse.operators.warehouse import DEFAULT_TABLE
 from feedhouse.plans.feed import staged
-from feedhouse.session import checkpoint_dir
-from feedhouse.sources import feed
+from feedhouse.session import work_folder
+from feedhouse.sources import feed, runs
+from feedhouse.sources.catalog import VIEW_SQL
+from feedhouse.sources.imports import StagingStore
+from feedhouse.sources.versions import VersionedTables
 
 
 def job_titles(spark: SparkSession, folder: str, table: str = DEFAULT_TABLE) -> DataFrame:
@@ -70,19 +73,53 @@ def upsert_warehouse_titles(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.upsert_titles(source, feed.warehouse_titles(spark, folder))
 
 
+def _refreshed(spark: SparkSession, folder: str) -> VersionedTables:
+    """Both warehouse tables, brought up to date with all landed files."""
+    tables = VersionedTables(spark, work_folder(spark, "warehouse"))
+    runs.refresh_warehouse(tables, staged(spark, folder, with_file=True), feed.warehouse_titles(spark, folder),
+                           feed.warehouse_related(spark, folder))
+    return tables
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """The child table after merging every staging table into both warehouse tables."""
-    checkpoint_dir(spark)
-    rows = staged(spark, folder, with_file=True).checkpoint()
-    titles = warehouse.upsert_titles(warehouse.staged_upsert_source(rows), feed.warehouse_titles(spark, folder))
-    return warehouse.refresh_related(rows, titles.checkpoint(), feed.warehouse_related(spark, folder))
+    """The stored child table, with the parent's head count, after merging all staged titles into both tables."""
+    tables = _refreshed(spark, folder)
+    return (tables.read("related_titles").join(tables.read("job_titles"), "job_title", "left")
+            .select("id", "job_title", "related_title", "pdl_count"))
+
+
+def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact table after a refresh of the warehouse; titles known before keep their ids."""
+    tables = _refreshed(spark, folder)
+    lookup = graph.title_lookup(feed.warehouse_titles(spark, folder), feed.warehouse_related(spark, folder))
+    runs.refresh_star_schema(tables, lookup.checkpoint())
+    return tables.read("title_facts")
+
+
+def run_title_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage all landed files, refresh the warehouse and publish its views, all readable by name.
+
+    Returns every title of the parent table with its head count and the number of its related titles.
+    """
+    root = work_folder(spark, "run")
+    name = root.rsplit("-", 1)[-1]
+    store = StagingStore(spark, f"{root}/staging", f"staging_{name}")
+    store.write(staged(spark, folder, with_file=True))
+    tables = VersionedTables(spark, f"{root}/warehouse")
+    runs.refresh_warehouse(tables, store.rows(), feed.warehouse_titles(spark, folder), feed.warehouse_related(spark, folder))
+    tables.publish(f"warehouse_{name}", VIEW_SQL)
+    titles, related = (spark.table(f"warehouse_{name}.{t}") for t in ("job_titles", "related_titles"))
+    n_related = related.groupBy("job_title").agg(F.count(F.lit(1)).alias("n_related"))
+    return titles.join(n_related, "job_title", "left").select(
+        "job_title", "pdl_count", F.coalesce("n_related", F.lit(0).cast("bigint")).alias("n_related"))
 
 
 def warehouse_load_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every requested warehouse load with its outcome, row counts and violations."""
-    return loads.warehouse_load_history(feed.read_table(spark, folder, "load_requests"),
-                                        feed.read_table(spark, folder, "load_titles"),
-                                        feed.warehouse_titles(spark, folder))
+    """Run all requested warehouse loads; returns the stored history with outcomes, row counts and violations."""
+    tables = VersionedTables(spark, work_folder(spark, "loads"))
+    runs.load_batches(tables, feed.read_table(spark, folder, "load_requests"), feed.read_table(spark, folder, "load_titles"),
+                      feed.warehouse_titles(spark, folder), feed.warehouse_related(spark, folder))
+    return tables.read("load_history")
 
 
 def seed_default_titles(spark: SparkSession, folder: str) -> DataFrame:

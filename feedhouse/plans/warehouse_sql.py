@@ -69,7 +69,8 @@ SELECT coalesce(w.job_title, s.job_title) AS job_title, coalesce(s.new_count, w.
        WHEN s.new_count = w.pdl_count THEN 'unchanged' ELSE 'updated' END AS action
 FROM warehouse_titles w FULL OUTER JOIN win s ON w.job_title = s.job_title"""
 
-REFRESH_WAREHOUSE_SQL = f"""WITH {FEED_PROFILE_CTES},
+# Both warehouse tables after a refresh, as parent and child.
+_REFRESHED = f"""{FEED_PROFILE_CTES},
 win AS (SELECT title AS job_title, arg_max(pdl_count, (arrived_at, file_id)) AS new_count
         FROM stage WHERE pdl_count IS NOT NULL GROUP BY title),
 parent AS (SELECT coalesce(w.job_title, s.job_title) AS job_title, coalesce(s.new_count, w.pdl_count) AS pdl_count
@@ -81,9 +82,28 @@ new AS (SELECT * FROM pairs p WHERE job_title IN (SELECT job_title FROM parent)
 child AS (SELECT id, job_title, related_title FROM warehouse_related
           UNION ALL
           SELECT (SELECT coalesce(max(id), 0) FROM warehouse_related)
-                 + row_number() OVER (ORDER BY job_title, related_title), job_title, related_title FROM new)
+                 + row_number() OVER (ORDER BY job_title, related_title), job_title, related_title FROM new)"""
+
+REFRESH_WAREHOUSE_SQL = f"""WITH {_REFRESHED}
 SELECT c.id, c.job_title, c.related_title, p.pdl_count FROM child c LEFT JOIN parent p ON p.job_title = c.job_title"""
 
+RUN_TITLE_WAREHOUSE_SQL = f"""WITH {_REFRESHED}
+SELECT job_title, pdl_count, (SELECT count(*) FROM child c WHERE c.job_title = p.job_title) AS n_related FROM parent p"""
+
+REFRESH_STAR_SCHEMA_SQL = f"""WITH {_REFRESHED},
+known AS (
+  SELECT title, row_number() OVER (ORDER BY title) AS title_id
+  FROM (SELECT job_title AS title FROM warehouse_titles UNION SELECT job_title FROM warehouse_related
+        UNION SELECT related_title FROM warehouse_related)),
+found AS (SELECT job_title AS title FROM parent UNION SELECT job_title FROM child UNION SELECT related_title FROM child),
+lookup AS (
+  SELECT title, title_id FROM known
+  UNION ALL SELECT title, (SELECT coalesce(max(title_id), 0) FROM known) + row_number() OVER (ORDER BY title)
+            FROM found WHERE title NOT IN (SELECT title FROM known))
+SELECT c.id, a.title_id AS job_title_id, b.title_id AS related_title_id, p.pdl_count
+FROM child c JOIN lookup a ON a.title = c.job_title JOIN lookup b ON b.title = c.related_title
+LEFT JOIN parent p ON p.job_title = c.job_title"""
+
 SEED_DEFAULT_TITLES_SQL = """
 SELECT job_title, pdl_count FROM warehouse_titles
 UNION ALL

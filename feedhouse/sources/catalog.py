@@ -119,18 +119,19 @@ def register_warehouse(spark: SparkSession, titles_path: str, related_path: str)
 
 
 # The three published views, as SQL over the registered warehouse tables. They are stored as
-# SQL text, so every read re-plans them against the tables' current contents.
+# SQL text, so every read re-plans them against the tables' current contents. {db} stands for the
+# database of the tables, with its dot.
 VIEW_SQL = {
     "top_related_titles": """
         SELECT t.job_title, count(r.related_title) AS count
-        FROM job_titles t LEFT JOIN related_titles r ON r.job_title = t.job_title
+        FROM {db}job_titles t LEFT JOIN {db}related_titles r ON r.job_title = t.job_title
         GROUP BY t.job_title ORDER BY count DESC, t.job_title LIMIT 10""",
-    "title_pdl_count": "SELECT * FROM top_related_titles",
+    "title_pdl_count": "SELECT * FROM {db}top_related_titles",
     "manager_titles": """
         SELECT CAST(sign(sum(CAST(t.pdl_count AS DECIMAL(38, 0))))
                     * ((2 * abs(sum(CAST(t.pdl_count AS DECIMAL(38, 0)))) + count(*)) div (2 * count(*)))
                     AS BIGINT) AS avg_pdl_count
-        FROM job_titles t JOIN related_titles r ON r.job_title = t.job_title
+        FROM {db}job_titles t JOIN {db}related_titles r ON r.job_title = t.job_title
         WHERE r.related_title = 'manager' GROUP BY r.related_title""",
 }
 
@@ -139,7 +140,7 @@ def publish_views(spark: SparkSession, titles_path: str, related_path: str) -> N
     """Register the warehouse tables and (re)create the three analysis views."""
     register_warehouse(spark, titles_path, related_path)
     for name, sql in VIEW_SQL.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql.format(db='')}")
 
 
 def export_json_lines(titles: DataFrame, out: str) -> None:
@@ -147,9 +148,3 @@ def export_json_lines(titles: DataFrame, out: str) -> None:
     from feedhouse.functions.rows import row_json
 
     titles.select(row_json("job_title", "pdl_count").alias("value")).write.mode("overwrite").text(out)
-
-
-def write_quarantine(quarantined: DataFrame, out: str) -> None:
-    """Write quarantined records with their reasons, partitioned by reason."""
-    quarantined.write.mode("overwrite").partitionBy("reason").parquet(out)
-
