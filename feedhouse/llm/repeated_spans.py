@@ -9,10 +9,12 @@ Passages that start or end inside a sentence are found by words: every stretch o
 that occurred before is cut, whatever its sentences. Hashing all stretches would make a row per word, so
 anchors are compared first: of ``PASSAGE - ANCHOR + 1`` neighbouring runs of ``ANCHOR`` words the one with
 the smallest hash. Equal stretches have equal anchors; only stretches around repeated anchors are hashed.
+Anchors deep inside what the sentence runs already cut are left out, so copies of whole texts add nothing.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -28,12 +30,16 @@ RUN_WORDS = 20       # least words in a run of two or more sentences
 SENTENCE_WORDS = 50  # a sentence of this length is a run by itself
 PASSAGE = 51         # words of a repeated stretch that is cut wherever its sentences begin
 ANCHOR = 26
+TEXT_END = (1 << 31) - 1
 CACHED_WORDS = 400_000
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
 
 
-def sentence_runs(text: str) -> set[tuple[int, int, int]]:
-    """(hash, start, end) of the text's runs; start and end are places in the text."""
+def sentence_runs(text: str) -> set[tuple[int, int, int, int, int]]:
+    """(hash, start, end, first_word, end_word) of the text's runs; start and end are places in the text.
+
+    end_word is ``TEXT_END`` for a run up to the end of the text.
+    """
     spans = [m.span() for m in SENTENCE.finditer(text) if m.end() > m.start()]
     parts = [text[a:b].split() for a, b in spans]
     words = [len(p) for p in parts]
@@ -58,8 +64,12 @@ def sentence_runs(text: str) -> set[tuple[int, int, int]]:
             runs.add((first, last))
         total -= words[last - 1]
     joined = [" ".join(p) for p in parts]
+    # A sentence that starts inside a word, as after the point in 3.14, shares that word with the one before.
+    shared = [a > 0 and not text[a - 1].isspace() and not text[a].isspace() for a, _ in spans]
+    begins = list(itertools.accumulate((w - s for w, s in zip(words, shared)), initial=0))
+    begins[-1] = TEXT_END
     return {(xxhash.xxh3_64_intdigest(" ".join(joined[a:b]).encode("utf-8", "surrogatepass")) - (1 << 63),
-             spans[a][0], spans[b - 1][1]) for a, b in runs}
+             spans[a][0], spans[b - 1][1], begins[a], begins[b]) for a, b in runs}
 
 
 def _is_run(sentences: int, words: int) -> bool:
@@ -67,11 +77,11 @@ def _is_run(sentences: int, words: int) -> bool:
 
 
 def _run_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["run", "doc_id", "key", "start", "end"]
+    columns = ["run", "doc_id", "key", "start", "end", "first_word", "end_word"]
     for batch in batches:
         rows = []
         for doc_id, key, text in zip(batch["doc_id"], batch["key"], batch["text"]):
-            rows.extend((h, doc_id, key, a, b) for h, a, b in sentence_runs(text))
+            rows.extend((h, doc_id, key, *places) for h, *places in sentence_runs(text))
             if len(rows) >= 50_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
@@ -157,12 +167,36 @@ def _table(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(["run", "doc_id", "key", "start", "end"], map(np.concatenate, zip(*parts)))))
 
 
-def _repeated_stretches(rows: DataFrame) -> DataFrame:
-    """(doc_id, key, start, end, first) of the stretches of ``PASSAGE`` words that occurred before."""
-    found = stored(rows.mapInPandas(_anchor_rows, "run bigint, key bigint, at int"))
-    place = F.struct("key", "at")
-    again = found.groupBy("run").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("run")
-    places = found.join(again, "run").groupBy("key").agg(F.collect_set("at").alias("places"))
+def _again(rows: DataFrame, place: str) -> DataFrame:
+    """The rows whose run occurs in more than one place."""
+    ends = [end(c).alias(f"{end.__name__}_{c}") for c in ("key", place) for end in (F.min, F.max)]
+    runs = rows.groupBy("run").agg(*ends).where(f"min_key != max_key or min_{place} != max_{place}").select("run")
+    return rows.join(runs, "run")
+
+
+def _joined_up(spans: Column) -> Column:
+    """Spans of words, ascending, with those that touch or overlap made one."""
+    def add(done, s):
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["first_word"].alias("first_word"), F.greatest(last["end_word"], s["end_word"]).alias("end_word"))
+        return (F.when((F.size(done) > 0) & (s["first_word"] <= last["end_word"]),
+                       F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer)))
+                .otherwise(F.concat(done, F.array(s))))
+    return F.aggregate(spans, F.array().cast("array<struct<first_word:int,end_word:int>>"), add)
+
+
+def _repeated_stretches(rows: DataFrame, cut: DataFrame) -> DataFrame:
+    """(doc_id, key, start, end, first) of the stretches of ``PASSAGE`` words that occurred before.
+
+    ``cut`` are sentence runs that go anyway. Whatever lies wholly inside them has an earlier copy that stays.
+    """
+    found = _again(stored(rows.mapInPandas(_anchor_rows, "run bigint, key bigint, at int")), "at")
+    covered = cut.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("first_word", "end_word"))).alias("spans"))
+    covered = covered.select("key", _joined_up(F.col("spans")).alias("spans"))
+    inside = F.exists("spans", lambda s: (s["first_word"] <= F.greatest(F.col("at") - (PASSAGE - ANCHOR), F.lit(0)))
+                      & (s["end_word"] >= F.col("at") + PASSAGE))
+    open_places = stored(found.join(covered, "key", "left").where(~F.coalesce(inside, F.lit(False))).select("run", "key", "at"))
+    places = _again(open_places, "at").groupBy("key").agg(F.collect_set("at").alias("places"))
     runs = stored(rows.join(places, "key").select("doc_id", "key", "text", "places")
                   .mapInPandas(_stretch_rows, "run bigint, doc_id bigint, key bigint, start int, end int"))
     # In text that repeats itself a stretch may overlap its own first occurrence, which stays.
@@ -172,9 +206,9 @@ def _repeated_stretches(rows: DataFrame) -> DataFrame:
 
 def _later(runs: DataFrame, place: Column) -> DataFrame:
     """The runs that are not the first of their hash, with the place of the first."""
-    first = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where(F.col("first") != F.col("last")).select("run", "first"))
-    return runs.join(first, "run").where(place != F.col("first"))
+    some = stored(_again(runs, "start"))
+    first = some.groupBy("run").agg(F.min(place).alias("first"))
+    return some.join(first, "run").where(place != F.col("first"))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -186,10 +220,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     # A missing id sorts before all others.
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)).cast("long")).alias("doc_id"),
                        row_key().alias("key"), text_of().alias("text"))
-    runs = stored(rows.mapInPandas(_run_rows, "run bigint, doc_id bigint, key bigint, start int, end int"))
+    runs = stored(rows.mapInPandas(_run_rows, "run bigint, doc_id bigint, key bigint, start int, end int, "
+                                              "first_word int, end_word int"))
     columns = ["doc_id", "key", "start", "end", F.col("first.doc_id").alias("first_doc")]
-    later = (_later(runs, F.struct("doc_id", "key", "start")).select(*columns)
-             .unionByName(_repeated_stretches(rows).select(*columns)))
+    cut = stored(_later(runs, F.struct("doc_id", "key", "start")).select(*columns, "first_word", "end_word"))
+    later = cut.drop("first_word", "end_word").unionByName(_repeated_stretches(rows, cut).select(*columns))
     found = later.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
                                                F.array_sort(F.collect_set("first_doc")).alias("first_docs"))
     return found.withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))

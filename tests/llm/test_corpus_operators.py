@@ -305,3 +305,26 @@ def test_every_link_among_many_variants_counts(spark):
     got = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(table).collect()}
     assert [got[i] for i in range(len(texts))] == want
     assert 10 < len(set(want)) < len(texts)
+
+
+def test_every_repeated_stretch_is_cut(spark):
+    """No stretch of 51 words stays in a document that an earlier one holds, wherever its sentences begin."""
+    rng = random.Random(77)
+    word = lambda: rng.choice(WORDS) + rng.choice(WORDS) + rng.choice(["", "", "", "", "", ".", "!", ".5"])
+    passages = [[word() for _ in range(rng.randint(51, 140))] for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        parts = [[word() for _ in range(rng.randint(0, 60))]]
+        for p in rng.sample(passages, len(texts) % 4):
+            a = rng.randint(0, len(p) - 51)
+            parts += [p[a:rng.randint(a + 51, len(p))], [word() for _ in range(rng.randint(0, 40))]]
+        texts.append([w for part in parts for w in part])
+    texts += [texts[3], texts[7] + [word()], texts[9][:70]]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"].split() for r in repeated_spans.remove_repeats(table).collect()}
+    seen, stretches = set(), lambda t: {tuple(t[i:i + 51]) for i in range(len(t) - 50)}
+    for i, text in enumerate(texts):
+        assert not stretches(got[i]) & seen, i
+        assert got[i] == text or i % 4 or i >= 60  # every fourth text holds no passage
+        seen |= stretches(text)
+    assert got[60] == []
