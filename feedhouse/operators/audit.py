@@ -44,7 +44,24 @@ def record_width_histogram(feed_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.max("line_no").alias("max_line")))
 
 
-def _positions(header) -> dict:
+def load_status(max_cells, n_records):
+    """Whether the load takes a landing and why not, as the first rule that applies.
+
+    Needs path, file_name and header, and problem where a reader gives one; max_cells and n_records describe
+    the landing's records.
+    """
+    name, header = F.col("file_name"), F.col("header")
+    return (F.when(F.col("path") != F.concat(F.lit(IMPORT_PREFIX), name), F.lit(SKIPPED_PATH))
+            .when(~name.endswith(".csv") | name.startswith("_") | name.startswith("."), F.lit(SKIPPED_NAME))
+            .when(F.col("problem").isNotNull(), F.col("problem"))
+            .when(header.isNull(), F.lit(REJECTED_ZERO_BYTES))
+            .when(~F.exists(header, T.is_title_header), F.lit(REJECTED_NO_TITLE))
+            .when(F.coalesce(max_cells > F.size(header), F.lit(False)), F.lit(REJECTED_LONG_RECORD))
+            .when(n_records == 0, F.lit(SKIPPED_EMPTY))
+            .otherwise(F.lit(LOADED)))
+
+
+def column_positions(header) -> dict:
     title_at = F.array_position(F.transform(header, T.is_title_header), True)
     count_at = F.array_position(F.transform(header, T.is_count_header), True)
     return {
@@ -74,29 +91,18 @@ def file_profile(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
                   F.max("n_cells").alias("max_cells"),
                   F.max("max_line").alias("max_line")))
 
-    name = F.col("file_name")
-    status = (
-        F.when(F.col("path") != F.concat(F.lit(IMPORT_PREFIX), name), F.lit(SKIPPED_PATH))
-        .when(~name.endswith(".csv") | name.startswith("_") | name.startswith("."), F.lit(SKIPPED_NAME))
-        .when(F.col("problem").isNotNull(), F.col("problem"))
-        .when(F.col("header").isNull(), F.lit(REJECTED_ZERO_BYTES))
-        .when(~F.exists("header", T.is_title_header), F.lit(REJECTED_NO_TITLE))
-        .when(F.coalesce(F.col("max_cells") > F.col("width"), F.lit(False)), F.lit(REJECTED_LONG_RECORD))
-        .when(F.col("n_records") == 0, F.lit(SKIPPED_EMPTY))
-        .otherwise(F.lit(LOADED)))
-
     profile = (files.join(stats, "file_id", "left")
                .withColumn("n_records", F.coalesce("n_records", F.lit(0)).cast("bigint"))
                .withColumn("n_short", F.coalesce("n_short", F.lit(0)).cast("bigint"))
-               .withColumn("status", status)
-               .withColumn("table_name", F.when(F.col("status") == LOADED, T.staging_table_name(name))))
+               .withColumn("status", load_status(F.col("max_cells"), F.col("n_records")))
+               .withColumn("table_name", F.when(F.col("status") == LOADED, T.staging_table_name("file_name"))))
 
     # A landing is replaced when a later loaded landing of the same path exists: a window over
     # the per-landing rows of each path (never over records), looking at the following rows.
     later = (Window.partitionBy("path").orderBy("arrived_at", "file_id")
              .rowsBetween(1, Window.unboundedFollowing))
     replaced = F.coalesce(F.max((F.col("status") == LOADED).cast("int")).over(later) == 1, F.lit(False))
-    positions = _positions(F.col("header"))
+    positions = column_positions(F.col("header"))
     return profile.select("file_id", "path", "file_name", "arrived_at", "produced_at", "header", "width",
                           "status", "table_name", "n_records", "n_short", replaced.alias("replaced"),
                           F.coalesce("max_line", F.lit(0)).alias("max_line"),

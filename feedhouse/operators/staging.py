@@ -17,6 +17,8 @@ from feedhouse.operators.audit import loaded_files
 from feedhouse.operators.records import FILE_COLUMNS, attach_files, packed_related, raw_count, raw_title
 from feedhouse.functions import text as T
 
+SKETCH_BITS = 14  # 2^14 registers, up to 16 KB a file
+_STATE = "struct<pdl_count:bigint,top_related_titles:array<string>>"
 STAGED_COLUMNS = ["table_name", "source_file", "title", "pdl_count", "top_related_titles"]
 
 
@@ -136,3 +138,49 @@ def title_count_history(staged: DataFrame) -> DataFrame:
                     F.count(F.lit(1)).alias("n_files")))
     following = F.lead("valid_from").over(Window.partitionBy("title").orderBy("period"))
     return periods.select("title", "first_file_id", "pdl_count", "valid_from", following.alias("valid_to"), "n_files")
+
+
+def delivery_change_log(staged: DataFrame) -> DataFrame:
+    """What each delivery of a staging table changed against the one before it: one row per title that differs.
+
+    ``staged`` must carry file_id and arrived_at. Every row stands for its own delivery as the new state and for
+    the next one as the old state, so both meet in one grouping by title and no table is joined to itself.
+    """
+    order = Window.partitionBy("table_name").orderBy("arrived_at", "file_id")
+    deliveries = (staged.select("table_name", "file_id", "arrived_at").distinct()
+                  .select("file_id", F.lead("file_id").over(order).alias("next_id")))
+    row = F.struct("pdl_count", "top_related_titles")
+    states = F.array(F.struct(F.col("file_id").alias("delivery"), row.alias("new"), F.lit(None).cast(_STATE).alias("old")),
+                     F.struct(F.col("next_id").alias("delivery"), F.lit(None).cast(_STATE).alias("new"), row.alias("old")))
+    both = (staged.join(deliveries, "file_id").select("table_name", "title", F.explode(states).alias("s"))
+            .where(F.col("s.delivery").isNotNull())
+            .groupBy("table_name", F.col("s.delivery").alias("file_id"), "title")
+            .agg(F.first("s.new", ignorenulls=True).alias("new"), F.first("s.old", ignorenulls=True).alias("old")))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("new").eqNullSafe(F.col("old")), "changed"))
+    titles = lambda side: F.coalesce(F.col(f"{side}.top_related_titles"), F.array().cast("array<string>"))
+    only = lambda a, b: F.array_sort(F.array_except(titles(a), titles(b)))
+    return (both.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("table_name", "file_id", "title", "change", F.col("old.pdl_count").alias("old_count"),
+                    F.col("new.pdl_count").alias("new_count"), only("new", "old").alias("related_added"),
+                    only("old", "new").alias("related_removed")))
+
+
+def file_profiles(staged: DataFrame) -> DataFrame:
+    """One small row per staged file, with a sketch of its distinct titles. ``staged`` must carry file_id and arrived_at.
+
+    Sketches of any files can be united, and the union's estimate is off by about 1%.
+    """
+    return (staged.groupBy("table_name", "file_id", "arrived_at")
+            .agg(F.hll_sketch_agg("title", SKETCH_BITS).alias("titles")))
+
+
+def vocabulary_growth(profiles: DataFrame) -> DataFrame:
+    """Per staging table and month: the files and, about, the distinct titles received until its end."""
+    month = F.trunc("arrived_at", "month")
+    months = (profiles.groupBy("table_name", month.alias("month"))
+              .agg(F.count(F.lit(1)).alias("n_files"), F.hll_union_agg("titles").alias("titles")))
+    until = months.select("table_name", F.col("month").alias("until"))
+    return (until.join(months, "table_name").where(F.col("month") <= F.col("until"))
+            .groupBy("table_name", F.col("until").alias("month"))
+            .agg(F.sum("n_files").alias("n_files"), F.hll_sketch_estimate(F.hll_union_agg("titles")).alias("n_titles")))

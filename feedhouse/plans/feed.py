@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedhouse.operators import audit, records, staging
 from feedhouse.session import work_folder
 from feedhouse.sources import feed
+from feedhouse.sources.imports import add_file_profiles
 from feedhouse.sources.versions import VersionedTables, written
 
 
@@ -93,3 +94,14 @@ def staging_load_log(spark: SparkSession, folder: str) -> DataFrame:
 def title_count_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which head count held for each title from when to when."""
     return staging.title_count_history(staged(spark, folder, with_file=True))
+
+
+def delivery_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles that each delivered file added, removed or changed against the delivery before it."""
+    return staging.delivery_change_log(staged(spark, folder, with_file=True))
+
+
+def title_vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct titles that each staging table had received by each month, from stored file profiles."""
+    profiles = add_file_profiles(staged(spark, folder, with_file=True), work_folder(spark, "file-profiles"))
+    return staging.vocabulary_growth(profiles)

@@ -185,3 +185,17 @@ SELECT r.title, c.file_id AS first_file_id, r.pdl_count, c.arrived_at AS valid_f
        (SELECT n.arrived_at FROM counted n WHERE n.title = r.title AND n.place = r.place + r.n_files) AS valid_to,
        r.n_files
 FROM runs r JOIN counted c ON c.title = r.title AND c.place = r.place"""
+
+DELIVERY_CHANGE_LOG_SQL = f"""WITH {FEED_PROFILE_CTES},
+d AS (SELECT table_name, file_id, lag(file_id) OVER (PARTITION BY table_name ORDER BY arrived_at, file_id) AS before
+      FROM (SELECT DISTINCT table_name, file_id, arrived_at FROM stage)),
+t AS (SELECT d.table_name, d.file_id, d.before, s.title FROM d JOIN stage s ON s.file_id IN (d.file_id, d.before)
+      GROUP BY ALL),
+b AS (SELECT t.table_name, t.file_id, t.title, o.title IS NULL AS added, n.title IS NULL AS removed, o.pdl_count AS old_count,
+             n.pdl_count AS new_count, coalesce(o.top_related_titles, []) AS old, coalesce(n.top_related_titles, []) AS new
+      FROM t LEFT JOIN stage o ON o.file_id = t.before AND o.title = t.title
+      LEFT JOIN stage n ON n.file_id = t.file_id AND n.title = t.title)
+SELECT table_name, file_id, title, CASE WHEN added THEN 'added' WHEN removed THEN 'removed' ELSE 'changed' END AS change,
+       old_count, new_count, list_sort(list_filter(new, lambda x: NOT list_contains(old, x))) AS related_added,
+       list_sort(list_filter(old, lambda x: NOT list_contains(new, x))) AS related_removed
+FROM b WHERE added OR removed OR old_count IS DISTINCT FROM new_count OR old <> new"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from feedhouse.plans import feed_sql
-from feedhouse.plans.feed_sql import FEED_PROFILE_CTES, _clean, _whole
+from feedhouse.plans.feed_sql import FEED_PROFILE_CTES, _clean, _na, _trim, _whole
 
 STREAM_TITLE_FEED_SQL = feed_sql.STAGE_TITLE_FEED_SQL
 
@@ -38,3 +38,10 @@ win AS (SELECT title AS job_title, arg_max(pdl_count, (arrived_at, file_id)) AS
         FROM st WHERE pdl_count IS NOT NULL GROUP BY title)
 SELECT coalesce(w.job_title, s.job_title) AS job_title, coalesce(s.new_count, w.pdl_count) AS pdl_count
 FROM warehouse_titles w FULL OUTER JOIN win s ON w.job_title = s.job_title"""
+
+STREAM_TITLE_RECORDS_SQL = f"""WITH {FEED_PROFILE_CTES}
+SELECT r.file_id, r.line_no, p.file_name, p.arrived_at, {_clean(_na('r.cells[p.title_pos + 1]'))} AS title,
+       {_whole('r.cells[p.count_pos + 1]')} AS pdl_count,
+       list_filter(list_transform(p.tail_pos, lambda q: lower({_trim(_na('r.cells[q + 1]'))})), lambda x: x IS NOT NULL) AS related
+FROM (SELECT DISTINCT file_id, line_no, cells FROM feed_rows) r JOIN prof p USING (file_id)
+WHERE p.status IN ('loaded', 'rejected_long_record')"""

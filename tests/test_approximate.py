@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.operators import profiling
 from feedhouse.plans import feed as feed_jobs
 from feedhouse.plans import profiling as jobs
 from feedhouse.sources import feed
+from feedhouse.sources.imports import add_file_profiles
 
 
 def _folder(data_root):
@@ -59,3 +61,25 @@ def test_sample_is_a_bernoulli_subset(spark, data_root):
     sample = [(r["file_id"], r["line_no"]) for r in jobs.sample_feed_records(spark, folder).collect()]
     assert len(sample) == len(set(sample)) and set(sample) <= population
     assert abs(len(sample) - n * p) <= 4 * math.sqrt(n * p * (1 - p))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_vocabulary_growth_is_close_to_exact(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    staged = feed_jobs.staged(spark, folder, with_file=True).select("table_name", "file_id", "arrived_at", "title").collect()
+    got = feed_jobs.title_vocabulary_growth(spark, folder).collect()
+    month = lambda r: r["arrived_at"].date().replace(day=1)
+    assert {(r["table_name"], r["month"]) for r in got} == {(r["table_name"], month(r)) for r in staged}
+    for r in got:
+        until = [s for s in staged if s["table_name"] == r["table_name"] and month(s) <= r["month"]]
+        assert r["n_files"] == len({s["file_id"] for s in until})
+        assert abs(r["n_titles"] / len({s["title"] for s in until}) - 1) <= 0.05
+
+
+def test_profiles_are_added_for_new_files_only(spark, scratch):
+    row = lambda file_id, title: ("t", file_id, title, None)
+    schema = "table_name string, file_id bigint, title string, arrived_at timestamp"
+    first = spark.createDataFrame([row(1, "a"), row(1, "b")], schema)
+    add_file_profiles(first, f"{scratch}/profiles")
+    both = first.unionByName(spark.createDataFrame([row(2, "b")], schema))
+    assert sorted(r["file_id"] for r in add_file_profiles(both, f"{scratch}/profiles").collect()) == [1, 2]
