@@ -167,11 +167,9 @@ def _table(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(["run", "doc_id", "key", "start", "end"], map(np.concatenate, zip(*parts)))))
 
 
-def _again(rows: DataFrame, place: str) -> DataFrame:
-    """The rows whose run occurs in more than one place."""
-    ends = [end(c).alias(f"{end.__name__}_{c}") for c in ("key", place) for end in (F.min, F.max)]
-    runs = rows.groupBy("run").agg(*ends).where(f"min_key != max_key or min_{place} != max_{place}").select("run")
-    return rows.join(runs, "run")
+def _again(rows: DataFrame) -> DataFrame:
+    """The rows whose run occurs more than once."""
+    return rows.join(rows.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run"), "run")
 
 
 def _joined_up(spans: Column) -> Column:
@@ -190,13 +188,13 @@ def _repeated_stretches(rows: DataFrame, cut: DataFrame) -> DataFrame:
 
     ``cut`` are sentence runs that go anyway. Whatever lies wholly inside them has an earlier copy that stays.
     """
-    found = _again(stored(rows.mapInPandas(_anchor_rows, "run bigint, key bigint, at int")), "at")
+    found = _again(stored(rows.mapInPandas(_anchor_rows, "run bigint, key bigint, at int")))
     covered = cut.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("first_word", "end_word"))).alias("spans"))
     covered = covered.select("key", _joined_up(F.col("spans")).alias("spans"))
     inside = F.exists("spans", lambda s: (s["first_word"] <= F.greatest(F.col("at") - (PASSAGE - ANCHOR), F.lit(0)))
                       & (s["end_word"] >= F.col("at") + PASSAGE))
     open_places = stored(found.join(covered, "key", "left").where(~F.coalesce(inside, F.lit(False))).select("run", "key", "at"))
-    places = _again(open_places, "at").groupBy("key").agg(F.collect_set("at").alias("places"))
+    places = _again(open_places).groupBy("key").agg(F.collect_set("at").alias("places"))
     runs = stored(rows.join(places, "key").select("doc_id", "key", "text", "places")
                   .mapInPandas(_stretch_rows, "run bigint, doc_id bigint, key bigint, start int, end int"))
     # In text that repeats itself a stretch may overlap its own first occurrence, which stays.
@@ -206,7 +204,7 @@ def _repeated_stretches(rows: DataFrame, cut: DataFrame) -> DataFrame:
 
 def _later(runs: DataFrame, place: Column) -> DataFrame:
     """The runs that are not the first of their hash, with the place of the first."""
-    some = stored(_again(runs, "start"))
+    some = stored(_again(runs))
     first = some.groupBy("run").agg(F.min(place).alias("first"))
     return some.join(first, "run").where(place != F.col("first"))
 
