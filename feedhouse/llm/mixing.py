@@ -8,8 +8,8 @@ right, so each shard receives the share of each source that a full random shuffl
 although no row is moved for it. A shard's draws are disjoint stretches of the permuted block
 lists; its documents are put in random order locally.
 
-Only the last, partly drawn block of a source is decided document by document: those that fit the
-remaining words in random order, and then the one that comes closest to what is left.
+Only the last, partly drawn block of a source is decided document by document, until its documents
+meet the remaining words as closely as they can.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 32_768       # smallest block
 MOST_BLOCKS = 1 << 20      # blocks grow beyond BLOCK_WORDS once the corpus would need more than this
 SHARD_WORDS = 1 << 24      # words that one output shard holds, about 100 MB of text
+FILLING_STEPS = 8          # the words still missing from a target are at least halved so often
 BROADCAST_BLOCKS = 50_000  # below this count the table of blocks is sent to all executors
 
 
@@ -112,6 +113,27 @@ def _splitting_tree(spark, quotas: list[int], shards: int, seed: int) -> DataFra
                     .alias("draw")))
 
 
+def _fill(rows: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with _takes: which documents of a partly drawn block (one a source) fill its ``part`` words.
+
+    Random order decides until a document doesn't fit. What is left is filled from the largest document that fits
+    downwards, which at least halves it each time or leaves no document that fits.
+    """
+    source = Window.partitionBy("place")
+    ties = [F.xxhash64(F.lit(seed), F.col("key")), F.col("key")]
+    rows = rows.withColumns({"_takes": F.lit(False), "_left": F.col("part").cast("bigint")})
+    for order in [source.orderBy(*ties)] + [source.orderBy(F.desc("size"), *ties)] * FILLING_STEPS:
+        fits = ~F.col("_takes") & (F.col("size") <= F.col("_left"))
+        until = F.sum(F.when(fits, F.col("size"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+        rows = (rows.withColumn("_now", fits & (until <= F.col("_left")))
+                .withColumn("_left", F.col("_left") - F.coalesce(F.sum(F.when(F.col("_now"), F.col("size"))).over(source), F.lit(0)))
+                .withColumn("_takes", F.col("_takes") | F.col("_now")))
+    # One more document may come closer to the target from above.
+    nth = F.row_number().over(source.orderBy("_takes", "size", *ties))
+    closer = (nth == 1) & ~F.col("_takes") & (F.col("size") < 2 * F.col("_left"))
+    return rows.withColumn("_takes", F.col("_takes") | closer).drop("_now", "_left")
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, amount: float = 1.5, most_passes: int = 2,
                 seed: int = 17, sizes_only: bool = False) -> DataFrame:
     """``docs`` with the words each document gives to the mix and the shards that take it.
@@ -177,32 +199,21 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, amount: float
         blocks = F.broadcast(blocks)
     rows = with_blocks(sizes if sizes_only else with_size).join(blocks, ["place", "block"], "left")
 
-    # The partly drawn block of each source: documents in random order as long as they fit.
-    part = rows.where(F.col("part").isNotNull())
-    order = Window.partitionBy("place").orderBy(F.xxhash64(F.lit(seed + 2), F.col("key")), "key")
-    source = Window.partitionBy("place")
-    part = (part.withColumn("_nth", F.row_number().over(order))
-            .withColumn("_fits", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) <= F.col("part"))
-            .withColumn("_left", F.col("part") - F.coalesce(
-                F.sum(F.when(F.col("_fits"), F.col("size"))).over(source), F.lit(0)))
-            .withColumn("_gap", F.when(~F.col("_fits"), F.abs(F.col("_left") - F.col("size"))))
-            .withColumn("_best", F.min(F.struct(F.coalesce("_gap", F.lit(1 << 62)), "_nth")).over(source)))
-    last = (~F.col("_fits")) & (F.col("_best")["_nth"] == F.col("_nth")) & (F.col("_gap") < F.col("_left"))
-    part = part.withColumn("_takes", F.col("_fits") | last).drop("_nth", "_fits", "_left", "_gap", "_best")
-    rest = rows.where(F.col("part").isNull()).withColumn("_takes", F.lit(True))
-    mixed = part.unionByName(rest)
+    mixed = _fill(rows.where(F.col("part").isNotNull()), seed + 2).unionByName(
+        rows.where(F.col("part").isNull()).withColumn("_takes", F.lit(True)))
     copies = F.when(F.col("_takes"), F.col("shards")).otherwise(F.slice("shards", 1, F.col("passes").cast("int")))
     copies = F.when(F.col("size") > 0, F.coalesce(copies, F.array().cast("array<int>"))).otherwise(
         F.array().cast("array<int>"))
     return (mixed.withColumn("shards", copies)
             .select("doc.*", "size", "source_size", "target",
-                    (F.col("size") * F.size("shards")).cast("long").alias("taken"), "shards"))
+                    (F.col("size") * F.size("shards")).cast("long").alias("taken"),
+                    F.col("shards").alias("shards", metadata={"count": shards})))
 
 
 def write_order(mixed: DataFrame, seed: int = 17) -> DataFrame:
-    """One row per copy taken, by shard, the copies of a shard in random order."""
+    """One row per copy taken, by shard, the copies of a shard in random order; mixed: see ``mix_sources``."""
     copy = internal(mixed, "_copy")
     rows = mixed.select(*[c for c in mixed.columns if c != "shards"], F.posexplode("shards").alias(copy, "shard"))
-    return (rows.repartition("shard")
+    return (rows.repartition(mixed.schema["shards"].metadata["count"], "shard")
             .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col(copy)))
             .drop(copy))
