@@ -1,6 +1,6 @@
 """Document fingerprints from closed syncmers of words.
 
-A run of ``K`` words is kept as an anchor when the smallest hash among its inner runs of ``S`` words
+A run of ``K`` words (characters, where a script has no spaces) is kept as an anchor when the smallest hash among its inner runs of ``S`` words
 lies at its first or last place. Whether a run is kept depends on its own words alone, so a passage
 gives the same anchors in every document that holds it, wherever it stands. A fingerprint has all
 anchors of the text with their positions. Two fingerprints are compared by anchors in line: an anchor,
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from feedhouse.llm.common import let, row_key, text_of
 
 K, S = 5, 2
+# Scripts written without spaces between words: each of their characters counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
 BUCKET_BYTES = 16 << 20
 
 
@@ -41,7 +44,7 @@ def syncmers(text: Column) -> Column:
         found = F.when(F.size(words) >= K, let(inner, closed))
         return let(found, lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
 
-    return let(F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " "), anchors)
+    return let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), anchors)
 
 
 def likeness(a: Column, b: Column) -> Column:
