@@ -52,19 +52,43 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def running(values: Column, combine) -> Column:
+    """Each element of an array combined with all before it, as a running sum or maximum.
+
+    ``combine`` must be associative. Every step doubles how far back an element has looked, so n elements take
+    log2(n) passes over the array, where an array built element by element would be copied n times.
+    """
+    distances = F.lit([1 << b for b in range(31)])
+
+    def look_back(acc, distance):
+        return F.transform(acc, lambda x, i: F.when(i >= distance, combine(F.get(acc, i - distance), x)).otherwise(x))
+
+    return let(values, lambda v: F.aggregate(F.filter(distances, lambda d: d < F.size(v)), v, look_back))
+
+
+BLOCK = 4096  # code points of the blocks that a text is read by, since finding a place in it means walking there
+
+
 def cut_spans(text: Column, spans: Column, mask: str = "") -> Column:
     """``text`` with each span replaced by ``mask``; spans that overlap are cut as one.
 
     spans: array of structs with start and end (code points, end exclusive), ascending by start.
     """
-    state = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    ends = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+
+    def cleaned(found):
+        def between(start, end):
+            first = F.floor(start / BLOCK).cast("int")
+            near = F.array_join(F.slice(found["blocks"], first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+            return F.when(end > start, F.substring(near, start - first * BLOCK + 1, end - start)).otherwise("")
+
+        def piece(s, i):
+            done = F.when(i > 0, F.get(found["ends"], i - 1)).otherwise(0)
+            fresh = (s["start"] >= done) & (s["end"] > s["start"])
+            return F.concat(between(done, s["start"]), F.when(fresh, mask).otherwise(""))
 
-    def cut(acc, s):
-        before = F.substring(text, acc["end"] + 1, F.greatest(s["start"] - acc["end"], F.lit(0)))
-        fresh = (s["start"] >= acc["end"]) & (s["end"] > s["start"])
-        return F.struct(F.greatest(acc["end"], s["end"]).alias("end"),
-                        F.concat(acc["text"], before, F.when(fresh, mask).otherwise("")).alias("text"))
+        return F.concat(F.array_join(F.transform(spans, piece), ""),
+                        between(F.element_at(found["ends"], -1), F.length(text)))
 
-    cleaned = let(F.aggregate(spans, state, cut),
-                  lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, cleaned).otherwise(text)
+    return F.when(F.size(spans) > 0, let(F.struct(blocks.alias("blocks"), ends.alias("ends")), cleaned)).otherwise(text)

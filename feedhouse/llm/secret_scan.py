@@ -15,7 +15,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.common import cut_spans, let, row_key, stored, text_of
+from feedhouse.llm.common import cut_spans, let, row_key, running, stored, text_of
 
 LIST_DOCUMENTS = 2_000   # documents whose postings stand together in one row of the index
 GAP = "\0"
@@ -117,21 +117,17 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     pieces and matches, ends.
     """
     pattern = F.lit(rule.pattern)
-    matches = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
-                           F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
-                           F.split(text, rule.pattern, -1).alias("before"))
-    state = F.struct(F.lit(0).alias("end"),
-                     F.array().cast("array<struct<start:int,kind:int,end:int,length:int>>").alias("spans"))
-
-    def step(acc, m):
-        start = acc["end"] + F.length(m["before"])
-        end = start + F.coalesce(F.length(m["whole"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"),
-                        F.length(m["value"]).alias("length"))
-        return F.struct(end.alias("end"), F.when(m["whole"].isNotNull(), F.concat(acc["spans"], F.array(span)))
-                        .otherwise(acc["spans"]).alias("spans"))
-
-    long_enough = F.filter(F.aggregate(matches, state, step)["spans"], lambda s: s["length"] >= rule.shortest)
+    matches = F.arrays_zip(F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("length"),
+                           F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"),
+                           F.transform(F.split(text, rule.pattern, -1), F.length).alias("before"))
+
+    def spans(found):
+        ends = running(F.transform(found, lambda m: m["before"] + F.coalesce(m["length"], F.lit(0))), lambda a, b: a + b)
+        return let(ends, lambda until: F.transform(found, lambda m, i: F.struct(
+            (F.get(until, i) - m["length"]).alias("start"), F.lit(number).alias("kind"), F.get(until, i).alias("end"),
+            m["value"].alias("value"))))
+
+    long_enough = F.filter(let(matches, spans), lambda s: s["value"] >= rule.shortest)
     return F.transform(long_enough, lambda s: F.struct(s["start"], s["kind"], s["end"]))
 
 
