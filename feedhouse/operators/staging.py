@@ -73,6 +73,20 @@ def merge_titles_across_files(staged: DataFrame) -> DataFrame:
                  F.count_if(first_of_row).alias("n_files")))
 
 
+def summarize_titles(staged: DataFrame) -> DataFrame:
+    """One row per title over all staging tables: staging rows, distinct related titles, latest head count.
+
+    Rows without a count are passed over for the latest one; a title with none at all has a null count.
+    """
+    exploded = staged.select("title", "file_id", "arrived_at", "pdl_count",
+                             F.posexplode_outer("top_related_titles").alias("pos", "related_title"))
+    counted = F.when(F.col("pdl_count").isNotNull(), F.struct("arrived_at", "file_id"))
+    return (exploded.groupBy("title")
+            .agg(F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_files"),
+                 F.count_distinct("related_title").alias("n_related"),
+                 F.max_by("pdl_count", counted).alias("pdl_count")))
+
+
 def title_count_conflicts(staged: DataFrame) -> DataFrame:
     """Titles staged with two or more different counts across all files."""
     return (staged.where(F.col("pdl_count").isNotNull())

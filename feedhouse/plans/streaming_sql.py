@@ -45,3 +45,8 @@ SELECT r.file_id, r.line_no, p.file_name, p.arrived_at, {_clean(_na('r.cells[p.t
        list_filter(list_transform(p.tail_pos, lambda q: lower({_trim(_na('r.cells[q + 1]'))})), lambda x: x IS NOT NULL) AS related
 FROM (SELECT DISTINCT file_id, line_no, cells FROM feed_rows) r JOIN prof p USING (file_id)
 WHERE p.status IN ('loaded', 'rejected_long_record')"""
+
+LIVE_TITLE_SUMMARY_SQL = f"""WITH {FEED_PROFILE_CTES}
+SELECT title, count(*) AS n_files, len(list_distinct(flatten(list(top_related_titles))))::BIGINT AS n_related,
+       arg_max(pdl_count, (arrived_at, file_id)) AS pdl_count
+FROM stage GROUP BY title"""
