@@ -17,25 +17,35 @@ from feedhouse.llm.common import let
 BUCKETS = 4096
 GRAMS = (3, 4)
 
-# Made-up hosts of the kind that curated block lists hold, and of ordinary sites: 1 means block.
-UNWANTED_NAMES = ["cheap-pills", "pills-online", "spam-farm", "link-farm", "casino-bonus", "online-casino",
-                  "free-porn", "adult-cams", "xxx-videos", "payday-loans", "fast-cash-loans", "replica-watches",
-                  "viagra-shop", "poker-win", "win-prizes", "free-slots", "crack-keygen", "hot-singles",
-                  "click-earn", "seo-backlinks", "diet-pills", "sports-bets", "ad-tracker", "banner-ads"]
-ORDINARY_NAMES = ["library", "university", "museum", "weather", "science", "thenews", "cityhall", "gardening",
-                  "recipes", "history", "physics", "software", "travelnotes", "healthcare", "football", "literature",
-                  "cinema", "railways", "parliament", "teachers", "wildlife", "chemistry", "orchestra", "thread",
-                  "station", "nations", "thinkers", "mathematics", "theatre", "northern", "brothers", "tuition"]
-PREFIXES = ["", "www.", "blog.", "m."]
-SUFFIXES = [".example.com", ".example.org", ".example.net"]
-PATHS = ["/en/", "/fr/12", "/de/345.html", "/es/678", "/"]
+# Words in the host names of sites that curated block lists hold, and of ordinary sites.
+UNWANTED = """casino poker slots betting bets jackpot roulette gambling bingo porn xxx sex nude cams escorts hentai
+    erotic adult milf pills viagra cialis pharma meds rx payday loans fastcash replica counterfeit crack keygen warez
+    serials torrents seo backlinks spam linkfarm clicks prizes giveaway hotsingles hookup adtracker bannerads
+    popunder""".split()
+ORDINARY = """library university museum weather science thenews cityhall garden recipes history physics software travel
+    health football literature cinema railways parliament teachers wildlife chemistry orchestra thread station nations
+    thinkers mathematics theatre northern brothers tuition essex alphabet better between cashmere classics archive
+    bank bakery bicycle council court doctor energy farm gazette hospital insurance journal kitchen language maps music
+    painting research school tennis village water express sister exhibition mixed media medicine campus camping postal
+    crackers spanish target serious""".split()
+# Many hosts are invented names. Two common syllables make one, and nothing speaks against such a name.
+SYLLABLES = """al an ar ba ble co de el en er fa in ing ka li lo ly ment mo ness no on or ra re ri sh st ta th ti tion to
+    ver vi wo""".split()
+# Both kinds of host names go with the same other words, ends and paths, so these tell nothing.
+BESIDE = ["{}", "{}s", "{}online", "best{}", "free-{}", "{}-shop", "my{}", "{}24", "{}hub", "the{}", "{}-world", "top-{}",
+          "{}club", "{}king", "real{}", "{}tube", "mega{}now", "new{}place", "go{}video", "all{}guide"]
+PREFIXES = ["", "www.", "blog.", "m.", ""]
+SUFFIXES = [".example.com", ".com", ".example.org", ".net", ".example.net", ".org", ".info"]
+PATHS = ["/en/", "/fr/12", "/de/345.html", "/es/678", "/", "", "/index.php", "/2024/05/page", "/en/90.html"]
 
 
 def seed_urls(spark: SparkSession) -> DataFrame:
-    """(url, label): the built-in labelled table; both classes share prefixes, suffixes and paths."""
-    rows = [(f"https://{prefix}{name}{suffix}{path}", label)
-            for label, names in ((1, UNWANTED_NAMES), (0, ORDINARY_NAMES))
-            for name in names for prefix in PREFIXES for suffix in SUFFIXES for path in PATHS]
+    """(url, label): the built-in labelled table, 1 for hosts to block; both classes share prefixes, ends and paths."""
+    rows = []
+    unwanted, ordinary = ([form.format(word) for word in words for form in BESIDE] for words in (UNWANTED, ORDINARY))
+    for label, names in ((1, unwanted), (0, ordinary + [a + b for a in SYLLABLES[::2] for b in SYLLABLES[1::2]])):
+        rows += [(f"https://{PREFIXES[i % len(PREFIXES)]}{name}{SUFFIXES[i % len(SUFFIXES)]}{PATHS[i % len(PATHS)]}", label)
+                 for i, name in enumerate(names)]
     return spark.createDataFrame(rows, "url string, label int")
 
 
@@ -68,7 +78,7 @@ def _buckets(host: Column, path: Column) -> Column:
     return let(F.concat(F.lit("^"), host, F.lit("$"), path, F.lit("$")), grams)
 
 
-def fit_url_model(labelled: DataFrame, regularisation: float = 0.001) -> tuple[list[float], float]:
+def fit_url_model(labelled: DataFrame, regularisation: float = 0.0001) -> tuple[list[float], float]:
     """(coefficients, intercept) for (url, label 0/1); the table is small by intent.
 
     Rows without url or label are left out. With one class only, the model always gives that class.

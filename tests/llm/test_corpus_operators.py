@@ -13,7 +13,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from feedhouse.llm import (decontamination, fingerprints, jobs, language_id, mixing, near_duplicates, quality,
+from feedhouse.llm import (common, decontamination, fingerprints, jobs, language_id, mixing, near_duplicates, quality,
                            repeated_spans, secret_scan, token_counts, url_filter)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size int, `key` string"
@@ -57,6 +57,15 @@ def test_mix_meets_targets_and_keeps_rows(docs, texts):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_one_large_document_does_not_spoil_the_target(spark, seed):
+    texts = ["w " * 15_000] + ["w " * 100] * 150
+    table = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    mixed = mixing.mix_sources(table, seed=seed)
+    assert abs(sum(r["taken"] for r in mixed.collect()) - 45_000) <= 50
+    assert mixing.write_order(mixed).count() == mixed.selectExpr("sum(size(shards))").first()[0]
+
+
 def test_splitting_tree_deals_every_draw_once(spark):
     quotas = [40, 0, 7, 300]
     draws = mixing._splitting_tree(spark, quotas, 9, 1).collect()
@@ -76,6 +85,18 @@ def test_url_rules_and_model(spark):
     assert (got[7]["verdict"], got[8]["verdict"]) == ("block", "allow")
 
 
+def test_hosts_that_the_url_table_lacks(spark):
+    unwanted = ["megapornclips.tv", "royalcasinoresort.biz", "genericviagrastore.co", "pokerroom88.example.com", "sexyvideos.xyz",
+                "livebetting365.co.uk", "paydayloansnow.us", "cheapmedsrx.ru"]
+    ordinary = ["librarycatalogue.gov", "essexcountyarchive.uk", "alphabetgames.example.org", "artmuseum.fr", "localnews.co.uk",
+                "wikipedia.org", "python.org", "nationalrail.co.uk", "cashmeresweaters.example.com", "tiontion.example.net"]
+    seen = {f.format(w) for w in url_filter.UNWANTED + url_filter.ORDINARY for f in url_filter.BESIDE}
+    assert not seen & {h.split(".")[0] for h in unwanted + ordinary}
+    pages = spark.createDataFrame([(f"https://www.{h}/en/1",) for h in unwanted + ordinary], "url string")
+    got = {r["host"][4:]: r["verdict"] for r in url_filter.judge_urls(pages, []).collect()}
+    assert [h for h in unwanted if got[h] != "block"] == [] and [h for h in ordinary if got[h] != "allow"] == []
+
+
 def test_fingerprints_use_the_next_document(docs, texts):
     got = fingerprints.fingerprint_edits(docs).collect()
     assert len(got) == len(texts)
@@ -102,6 +123,15 @@ def test_fingerprints_of_long_texts(spark):
     assert 0 < got[2]["near_next"] < 0.01 and got[3]["near_next"] == 0
 
 
+def test_fingerprints_of_text_without_spaces(spark):
+    rng = random.Random(5)
+    text = lambda n: "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(n))
+    half = text(200)
+    table = spark.createDataFrame([(0, half + text(200)), (1, half + text(200)), (2, text(400))], "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(table).collect()}
+    assert 0.2 < got[0]["near_next"] < 0.5 and got[1]["near_next"] == 0 and got[2]["near_edited"] > 0.2
+
+
 def test_quality_separates_shouting(spark):
     rng = random.Random(1)
     rows = []
@@ -201,6 +231,34 @@ def test_secrets_match_plain_scanning(spark):
     assert secret_scan.trigram_query("gh[ps]_x") == [["ghp", "hp_", "p_x"], ["ghs", "hs_", "s_x"]]
 
 
+def test_text_of_very_many_secrets(spark):
+    """Time grows with the number of matches: 100,000 made-up hashes in one text are masked in seconds."""
+    lines = [hashlib.md5(str(i).encode()).hexdigest() for i in range(100_000)]
+    table = spark.createDataFrame([(1, "é\n" + "\n".join(lines))], "doc_id int, text string")
+    found = secret_scan.find_secrets(table).first()["secrets"]
+    hexes = [(s["start"], s["end"]) for s in found if s["kind"] == 2]
+    assert hexes == [(2 + 33 * i, 34 + 33 * i) for i in range(len(lines))]
+    assert secret_scan.redact_secrets(table).first()["text"] == "é\n" + "\n".join(["<secret>"] * len(lines))
+
+
+def test_cut_spans_matches_slicing(spark):
+    rng = random.Random(6)
+    rows = []
+    for n in (0, 1, 40, 4096, 4097, 30_000):
+        text = "".join(rng.choice("ab é\n𝒳") for _ in range(n))
+        spans = sorted((a, min(n, a + rng.randint(0, 9_000 if rng.random() < 0.1 else 20))) for a in
+                       (rng.randint(0, n) for _ in range(rng.randint(0, 30))))
+        rows += [(text, spans), (text, [])]
+    table = spark.createDataFrame(rows, "text string, spans array<struct<start:int,end:int>>")
+    got = table.select(common.cut_spans(F.col("text"), F.col("spans"), "#").alias("t")).collect()
+    for (text, spans), r in zip(rows, got):
+        want, done = "", 0
+        for a, b in spans:
+            want += text[done:a] + ("#" if a >= done and b > a else "")
+            done = max(done, b)
+        assert r["t"] == want + text[done:]
+
+
 def test_repeated_passage_is_cut_once(spark):
     rng = random.Random(9)
     passage = _sentences(rng, 6)
