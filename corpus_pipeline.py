@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedhouse.llm.common import stored
 from feedhouse.llm.decontamination import remove_leaks
 from feedhouse.llm.language_id import keep_identified
 from feedhouse.llm.mixing import mix_sources, write_order
 from feedhouse.llm.near_duplicates import keep_one_of_each
 from feedhouse.llm.secret_scan import redact_secrets
+from feedhouse.session import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

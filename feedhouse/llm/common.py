@@ -2,24 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.session import checkpoint_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the cluster's checkpoint folder and read it back.
-
-    Cuts the lineage: later steps read finished Parquet files (only the columns they need), and
-    a lost executor never repeats the work behind them.
-    """
-    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def text_of(column: str = "text") -> Column:
     """The text, a missing one as the empty text."""

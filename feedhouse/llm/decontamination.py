@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.common import row_key, stored, text_of
+from feedhouse.llm.common import row_key, text_of
+from feedhouse.session import stored
 
 WINDOW = 8          # template tokens; items of 5 to 7 tokens are one window of their own length
 SHORTEST_ITEM = 5

@@ -19,7 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedhouse.llm.common import internal, let, row_key, stored, text_of
+from feedhouse.llm.common import internal, let, row_key, text_of
+from feedhouse.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 32_768       # smallest block

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.common import stored, text_of
+from feedhouse.llm.common import text_of
 from feedhouse.operators.graph import connected_components
+from feedhouse.session import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8

@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.common import let, stored, text_of
+from feedhouse.llm.common import let, text_of
+from feedhouse.session import stored
 
 STATISTICS = ["words", "distinct", "upper", "symbols", "digits", "word_length"]
 

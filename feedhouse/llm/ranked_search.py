@@ -21,11 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedhouse.llm.common import stored, text_of
+from feedhouse.llm.common import text_of
+from feedhouse.session import stored
 
 BLOCK = 128              # postings that are packed together
 SHARD_DOCUMENTS = 2048
 SHARD_TERMS = 1_000_000  # with repeats; a shard ends when it has as many
+ROWS_TOGETHER = 2        # shards that Parquet holds in memory together; by itself it would take a hundred
 QUERIES_AT_ONCE = 1000   # sent to the tasks together; more are searched in several passes
 
 # Terms are made of ASCII letters and digits and of everything outside ASCII; only A-Z are lower-cased.
@@ -103,7 +105,8 @@ def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def build_index(docs: DataFrame) -> DataFrame:
     """The index of (doc_id, text), stored in the checkpoint folder: one row per shard of documents."""
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().cast("binary").alias("text"))
-    return stored(rows.mapInArrow(_index_shards, INDEX_SCHEMA))
+    return stored(rows.mapInArrow(_index_shards, INDEX_SCHEMA),
+                  **{"parquet.block.row.count.limit": ROWS_TOGETHER, "parquet.enable.dictionary": False})
 
 
 class _Shard:

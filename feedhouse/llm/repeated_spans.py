@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.common import cut_spans, row_key, stored, text_of
+from feedhouse.llm.common import cut_spans, row_key, text_of
+from feedhouse.session import stored
 
 RUN_WORDS = 20       # least words in a run of two or more sentences
 SENTENCE_WORDS = 50  # a sentence of this length is a run by itself

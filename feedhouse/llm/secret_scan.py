@@ -15,7 +15,8 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.common import cut_spans, let, row_key, running, stored, text_of
+from feedhouse.llm.common import cut_spans, let, row_key, running, text_of
+from feedhouse.session import stored
 
 LIST_DOCUMENTS = 2_000   # documents whose postings stand together in one row of the index
 GAP = "\0"

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedhouse.llm.common import stored, text_of
+from feedhouse.llm.common import text_of
+from feedhouse.session import stored
 
 VERSION = "WARC/1.0\r\n"
 CUT = "\n" + VERSION            # no header holds it, since header lines are not empty

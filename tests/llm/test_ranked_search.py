@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from feedhouse.llm import ranked_search
@@ -95,3 +96,11 @@ def test_blocks_that_cannot_matter_stay_packed():
     shard.unpack = lambda blocks: unpacked.append(len(blocks)) or unpack(blocks)
     scores, ids = shard.best(np.array([0, 2]), np.array([1, 8000]), 2, 1)
     assert sorted(ids.tolist()) == [700, 701] and unpacked == [1, 1]
+
+
+def test_index_is_stored_in_small_groups(spark):
+    docs = spark.range(3 * ranked_search.SHARD_DOCUMENTS).coalesce(1).selectExpr("id AS doc_id", "'word' || id AS text")
+    (path,) = ranked_search.build_index(docs).inputFiles()
+    stored = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert stored.num_rows == 3
+    assert max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= ranked_search.ROWS_TOGETHER
