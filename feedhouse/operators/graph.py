@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.operators.keys import dense_ids
-from feedhouse.session import checkpoint_dir
+from feedhouse.session import stored
 
 
 def vertices(titles: DataFrame, related: DataFrame) -> DataFrame:
@@ -54,11 +54,6 @@ def reciprocal_pairs(related: DataFrame) -> DataFrame:
             .select(F.col("src").alias("title_a"), F.col("dst").alias("title_b")))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(verts: DataFrame, edges: DataFrame) -> DataFrame:
     """(title, component, size): component is the smallest title in the undirected component.
 
@@ -67,7 +62,7 @@ def connected_components(verts: DataFrame, edges: DataFrame) -> DataFrame:
     the graph's shape, a constant part of the vertices disappears in each round, so long chains take
     few rounds and the edge table shrinks fast. It ends when no edge is left.
     """
-    edges = _checkpoint(edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    edges = stored(edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
                         .where(F.col("src") != F.col("dst")).distinct())
     labels = edges.select(F.explode(F.array("src", "dst")).alias("v")).distinct().withColumn("label", F.col("v"))
     turn = 0
@@ -81,10 +76,10 @@ def connected_components(verts: DataFrame, edges: DataFrame) -> DataFrame:
         joined = (edges.select(F.col("src").alias("v"), first.alias("to"))
                   .unionByName(edges.select(F.col("dst").alias("v"), first.alias("to")))
                   .groupBy("v").agg(F.min("to").alias("to")).select("v", F.col("to.v").alias("to")))
-        joined = _checkpoint(joined)
-        labels = _checkpoint(labels.join(joined.select(F.col("v").alias("label"), "to"), "label", "left")
+        joined = stored(joined)
+        labels = stored(labels.join(joined.select(F.col("v").alias("label"), "to"), "label", "left")
                              .select("v", F.coalesce("to", "label").alias("label")))
-        edges = _checkpoint(edges.join(joined.select(F.col("v").alias("src"), F.col("to").alias("a")), "src")
+        edges = stored(edges.join(joined.select(F.col("v").alias("src"), F.col("to").alias("a")), "src")
                             .join(joined.select(F.col("v").alias("dst"), F.col("to").alias("b")), "dst")
                             .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
                             .where(F.col("src") != F.col("dst")).distinct())
@@ -105,12 +100,12 @@ def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85,
     """
     e = edges.where(F.col("src") != F.col("dst")).distinct()
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    e = _checkpoint(e.join(out_deg, "src"))
-    v = _checkpoint(verts.select(F.col("title").alias("v"))
+    e = stored(e.join(out_deg, "src"))
+    v = stored(verts.select(F.col("title").alias("v"))
                     .join(out_deg.withColumnRenamed("src", "v"), "v", "left")
                     .select("v", F.coalesce("deg", F.lit(0)).alias("deg")))
     n = v.count()
-    rank = _checkpoint(v.select("v", "deg", F.lit(1.0 / n).alias("r")))
+    rank = stored(v.select("v", "deg", F.lit(1.0 / n).alias("r")))
     held, i = None, 0
     while True:
         dangling = rank.where(F.col("deg") == 0).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
@@ -120,7 +115,7 @@ def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85,
                .select("v", "deg", "old",
                        (F.lit((1 - damping) / n) + F.lit(damping)
                         * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("r")))
-        new = _checkpoint(new) if (i + 1) % checkpoint_every == 0 else new.cache()
+        new = stored(new) if (i + 1) % checkpoint_every == 0 else new.cache()
         change = new.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))).first()[0]
         if held is not None:
             held.unpersist()
@@ -133,8 +128,8 @@ def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85,
 def hop_distance(edges: DataFrame, source: str) -> DataFrame:
     """(title, hops): least number of directed edges from ``source``; unreachable titles left out."""
     spark = edges.sparkSession
-    e = _checkpoint(edges.select("src", "dst").distinct())
-    visited = _checkpoint(spark.createDataFrame([(source, 0)], "title string, hops int"))
+    e = stored(edges.select("src", "dst").distinct())
+    visited = stored(spark.createDataFrame([(source, 0)], "title string, hops int"))
     frontier = visited
     hop = 0
     while not frontier.isEmpty():
@@ -143,8 +138,8 @@ def hop_distance(edges: DataFrame, source: str) -> DataFrame:
                    .select(F.col("dst").alias("title")).distinct()
                    .join(visited, "title", "left_anti")
                    .select("title", F.lit(hop).cast("int").alias("hops")))
-        frontier = _checkpoint(reached)
-        visited = _checkpoint(visited.unionByName(frontier))
+        frontier = stored(reached)
+        visited = stored(visited.unionByName(frontier))
     return visited
 
 
@@ -154,7 +149,7 @@ def reachable_counts(verts: DataFrame, edges: DataFrame) -> DataFrame:
     Semi-naive transitive closure: each round extends only the pairs found in the previous
     round by one edge and keeps those not seen before.
     """
-    e = _checkpoint(edges.select("src", "dst").distinct())
+    e = stored(edges.select("src", "dst").distinct())
     closure = e
     delta = e
     while not delta.isEmpty():
@@ -162,8 +157,8 @@ def reachable_counts(verts: DataFrame, edges: DataFrame) -> DataFrame:
                 .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
                 .select("src", "dst").distinct()
                 .join(closure, ["src", "dst"], "left_anti"))
-        delta = _checkpoint(step)
-        closure = _checkpoint(closure.unionByName(delta))
+        delta = stored(step)
+        closure = stored(closure.unionByName(delta))
     counts = (closure.where(F.col("src") != F.col("dst"))
               .groupBy(F.col("src").alias("title")).agg(F.count(F.lit(1)).alias("n_reachable")))
     return (verts.join(counts, "title", "left")
@@ -182,8 +177,8 @@ def label_propagation(verts: DataFrame, edges: DataFrame) -> DataFrame:
     und = (edges.select("src", "dst")
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .where(F.col("src") != F.col("dst")))
-    und = _checkpoint(und)
-    labels = _checkpoint(verts.select(F.col("title").alias("v"), F.col("title").alias("label")))
+    und = stored(und)
+    labels = stored(verts.select(F.col("title").alias("v"), F.col("title").alias("label")))
     best = Window.partitionBy("v").orderBy(F.col("n").desc(), F.col("label"))
     earlier = []
     while True:
@@ -191,7 +186,7 @@ def label_propagation(verts: DataFrame, edges: DataFrame) -> DataFrame:
                  .groupBy(F.col("dst").alias("v"), "label").agg(F.count(F.lit(1)).alias("n")))
         winner = (votes.withColumn("_rk", F.row_number().over(best)).where(F.col("_rk") == 1)
                   .select("v", F.col("label").alias("new")))
-        new = _checkpoint(labels.join(winner, "v", "left")
+        new = stored(labels.join(winner, "v", "left")
                           .select("v", F.coalesce("new", "label").alias("label")))
         earlier = [labels, *earlier[:1]]
         labels = new

@@ -64,3 +64,12 @@ def test_components_of_a_long_chain(spark):
     verts = spark.createDataFrame([(f"t{i:03d}",) for i in range(131)], "title string")
     found = {(r["component"], r["size"]) for r in graph.connected_components(verts, edges).collect()}
     assert found == {("t000", 131)}
+
+
+def test_communities_that_take_many_rounds(spark):
+    """Along a chain labels move one title a round, so both ends meet after as many rounds as it has titles."""
+    chain = spark.createDataFrame([(f"t{i:02d}", f"t{i + 1:02d}") for i in range(39)], "src string, dst string")
+    verts = spark.createDataFrame([(f"t{i:02d}",) for i in range(40)], "title string")
+    found = {r["title"]: r["community"] for r in graph.label_propagation(verts, chain).collect()}
+    assert set(found.values()) == {"t00", "t01"}
+    assert all((found[f"t{i:02d}"] == found["t00"]) == (i % 2 == 0) for i in range(40))
