@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.operators import audit, records, staging
-from feedhouse.session import work_folder
+from feedhouse.session import stored, work_folder
 from feedhouse.sources import feed
 from feedhouse.sources.imports import add_file_profiles
 from feedhouse.sources.versions import VersionedTables, written
 
 
 def profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-landing dimension (status, counts, column positions)."""
-    return audit.file_profile(feed.feed_files(spark, folder), feed.feed_rows(spark, folder))
+    """The per-landing dimension (status, counts, column positions), stored.
+
+    Spark then knows how small it is and sends it to the records, instead of shuffling all records to join it.
+    """
+    return stored(audit.file_profile(feed.feed_files(spark, folder), feed.feed_rows(spark, folder)))
 
 
 def staged(spark: SparkSession, folder: str, with_file: bool = False) -> DataFrame:
