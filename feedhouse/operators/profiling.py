@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions import text as T
 from feedhouse.operators.audit import LOADED, distinct_records, loaded_files
 from feedhouse.operators.records import attach_files, packed_related, raw_count, raw_title
+from feedhouse.session import stored
 
 
 def daily_feed_volume(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
@@ -117,15 +118,17 @@ def _named_columns(profile: DataFrame) -> DataFrame:
     return feed_header_map(profile).where(~F.col("is_tail")).select("file_id", "position", "name", "max_line")
 
 
-def infer_column_types(profile: DataFrame, feed_rows: DataFrame, by: tuple[str, ...] = ("name",)) -> DataFrame:
+def infer_column_types(profile: DataFrame, feed_rows: DataFrame, by: tuple[str, ...] = ("name",),
+                       distinct: bool = True) -> DataFrame:
     """Storage type of every named, non-tail column of each loaded landing.
 
     'bigint' when every non-null cell is a whole number fitting 64 bits, else 'double' when all
     are decimal numbers, else 'boolean' when all are True/False, else 'string'; a column with
     no value is 'double'. With ``by`` of position and name, columns of equal name are typed apart.
+    Without ``distinct`` repeated deliveries are counted as well; they never change a type.
     """
     columns = _named_columns(profile)
-    recs = attach_files(distinct_records(feed_rows), columns)
+    recs = attach_files(distinct_records(feed_rows) if distinct else feed_rows, columns)
     value = T.na_to_null(F.get(F.col("cells"), F.col("position")))
     trimmed = T.trim_whitespace(value)
     cells = recs.select("file_id", *by, value.isNull().alias("is_null"),
@@ -152,8 +155,9 @@ def cast_feed_columns(profile: DataFrame, feed_rows: DataFrame) -> DataFrame:
     The value stands in the column of its type, and the other three are null. A string keeps its outer
     spaces. A missing or empty cell and an NA token have no value.
     """
-    types = infer_column_types(profile, feed_rows, by=("position", "name")).select("file_id", "position", "data_type")
-    columns = _named_columns(profile).join(types, ["file_id", "position"])
+    types = infer_column_types(profile, feed_rows, by=("position", "name"), distinct=False)
+    # Stored, so that Spark knows how small it is and does not shuffle all records to join it.
+    columns = stored(_named_columns(profile).join(types.select("file_id", "position", "data_type"), ["file_id", "position"]))
     value = T.na_to_null(F.get(F.col("cells"), F.col("position")))
     cells = (attach_files(distinct_records(feed_rows), columns)
              .select("file_id", "line_no", "position", "name", "data_type", value.alias("value")))
