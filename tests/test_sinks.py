@@ -143,3 +143,11 @@ def test_load_log_keeps_every_run(spark, scratch):
         catalog.write_load_log(log, f"{scratch}/log")
     kept = spark.read.parquet(f"{scratch}/log")
     assert kept.count() == 2 and kept.where("logged_at is null").isEmpty()
+
+
+def test_staging_writes_few_files_for_each_source(spark, scratch):
+    rows = spark.range(4000).selectExpr("'t' AS table_name", "'f' || (id % 5) || '.csv' AS source_file", "'title ' || id AS title",
+                                        "id AS pdl_count", "array('a') AS top_related_titles").repartition(16)
+    catalog.write_staging(rows, f"{scratch}/staging")
+    stored = spark.read.parquet(f"{scratch}/staging")
+    assert stored.count() == 4000 and len(stored.inputFiles()) <= 10
