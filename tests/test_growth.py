@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from feedhouse.operators import audit
 from feedhouse.operators.similarity import bitmap
 
 
+def test_more_records_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(audit, "RECORDS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("id % 2 AS file_id", "cast(id div 2 AS int) AS line_no", "array('x') AS cells")
+    found = audit.distinct_records(rows.union(rows))
+    assert found.rdd.getNumPartitions() == 41 and found.count() == 200
+
+
 def test_bitmaps_differ_in_no_more_bits_than_sets_in_elements(spark):
     sets = spark.range(300).select(F.transform(F.sequence(F.lit(0), F.col("id") % 40), lambda i: F.xxhash64(i, F.col("id") % 7)).alias("s"))
     maps = sets.select("s", bitmap("s", 0).alias("m0"), bitmap("s", 1).alias("m1")).distinct()
