@@ -200,20 +200,23 @@ def related_pair_cooccurrence(staged: DataFrame, min_support: int = 3) -> DataFr
 
     Elements listed by fewer than ``min_support`` rows cannot be part of a frequent pair, so
     lists are first reduced to frequent elements (an exact pruning step) before pairs are
-    generated per row and counted with a map-side combined aggregate.
+    generated per row and counted with a map-side combined aggregate. Rows and elements are
+    numbered, so that pairs are shuffled as numbers and only frequent ones get their texts.
     """
-    rows = staged.select(F.struct("source_file", "title").alias("_row"), "top_related_titles")
+    rows = stored(staged.select(F.monotonically_increasing_id().alias("_row"), "top_related_titles"))
     elements = rows.select("_row", F.explode("top_related_titles").alias("el"))
-    frequent = (elements.groupBy("el").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= min_support).select("el"))
-    kept = (elements.join(frequent, "el", "left_semi")
-            .groupBy("_row").agg(F.array_sort(F.collect_list("el")).alias("items"))
+    frequent = stored(elements.groupBy("el").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_support)
+                      .select("el", F.monotonically_increasing_id().alias("number")))
+    kept = (elements.join(frequent, "el")
+            .groupBy("_row").agg(F.array_sort(F.collect_list("number")).alias("items"))
             .where(F.size("items") >= 2))
     # Each element first gets a row with the elements after it, so no row holds more than one list.
-    firsts = kept.select("items", F.posexplode("items").alias("i", "related_a"))
-    pairs = firsts.select("related_a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("related_b"))
-    return (pairs.groupBy("related_a", "related_b").agg(F.count(F.lit(1)).alias("n_rows"))
-            .where(F.col("n_rows") >= min_support))
+    firsts = kept.select("items", F.posexplode("items").alias("i", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= min_support)
+    named = (counts.join(frequent.select(F.col("number").alias("a"), F.col("el").alias("el_a")), "a")
+             .join(frequent.select(F.col("number").alias("b"), F.col("el").alias("el_b")), "b"))
+    return named.select(F.least("el_a", "el_b").alias("related_a"), F.greatest("el_a", "el_b").alias("related_b"), "n_rows")
 
 
 def approx_distinct_titles(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
