@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
+from feed_builder import FILES_SCHEMA, ROWS_SCHEMA, landing
 from pyspark.sql import functions as F
 
 from feedhouse.operators import audit
 from feedhouse.operators.similarity import bitmap
+from feedhouse.streaming import feed_stream as S
 
 
 def test_more_records_are_spread_over_more_tasks(spark, monkeypatch):
@@ -15,6 +19,15 @@ def test_more_records_are_spread_over_more_tasks(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 41 and found.count() == 200
 
 
+def test_staged_files_need_no_folder_each(spark, scratch):
+    landings = [landing(i, f"feed.{i}.csv", ["title"], [[f"Nurse {i}"]]) for i in range(30)]
+    files = spark.createDataFrame([f for f, _ in landings], FILES_SCHEMA)
+    loader = S.TitleFeedLoader(spark.createDataFrame([r for _, rs in landings for r in rs], ROWS_SCHEMA), f"{scratch}/out")
+    loader(files, 0)
+    assert loader.stored(spark).count() == 30
+    assert len(glob.glob(f"{scratch}/out/staging/**/", recursive=True)) < 10
+
+
 def test_bitmaps_differ_in_no_more_bits_than_sets_in_elements(spark):
     sets = spark.range(300).select(F.transform(F.sequence(F.lit(0), F.col("id") % 40), lambda i: F.xxhash64(i, F.col("id") % 7)).alias("s"))
     maps = sets.select("s", bitmap("s", 0).alias("m0"), bitmap("s", 1).alias("m1")).distinct()
