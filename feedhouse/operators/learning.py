@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.text import NO_DATA, WHITESPACE_CLASS_BODY
 from feedhouse.operators.keys import dense_ids
-from feedhouse.session import checkpoint_dir
-
-
-def _fixed(df: DataFrame) -> DataFrame:
-    """Checkpoint a model input: estimators pass over it several times."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from feedhouse.session import stored
 
 
 def _factorise(links: DataFrame, rank: int, seed: int) -> tuple[ALSModel, DataFrame, DataFrame]:
@@ -34,7 +28,7 @@ def _factorise(links: DataFrame, rank: int, seed: int) -> tuple[ALSModel, DataFr
     jobs = dense_ids(links.select("job_title").distinct(), "job_title", "user").withColumn("user", F.col("user").cast("int"))
     items = (dense_ids(links.select("related_title").distinct(), "related_title", "item")
              .withColumn("item", F.col("item").cast("int")))
-    ratings = _fixed(links.join(jobs, "job_title").join(items, "related_title")
+    ratings = stored(links.join(jobs, "job_title").join(items, "related_title")
                      .select("user", "item", F.lit(1.0).alias("rating")))
     als = ALS(rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed,
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop")
@@ -49,7 +43,7 @@ def title_embeddings(staged: DataFrame, size: int = 16, seed: int = 7) -> DataFr
     """
     rows = staged.where(F.col("title") != NO_DATA).select(F.col("title").alias("job_title"), "top_related_titles")
     listed = F.when(F.size("top_related_titles") > 0, F.col("top_related_titles")).otherwise(F.array("job_title"))
-    links = _fixed(rows.select("job_title", F.explode(listed).alias("related_title")).distinct())
+    links = stored(rows.select("job_title", F.explode(listed).alias("related_title")).distinct())
     if links.isEmpty():
         return links.select(F.col("job_title").alias("title"), F.array().cast("array<float>").alias("vector"))
     model, jobs, _ = _factorise(links, size, seed)
@@ -60,19 +54,18 @@ def title_embeddings(staged: DataFrame, size: int = 16, seed: int = 7) -> DataFr
 def title_profiles(staged: DataFrame) -> DataFrame:
     """(title, tokens): each cleaned title's words plus every related title listed for it."""
     words = F.filter(F.split("title", "[" + WHITESPACE_CLASS_BODY + "]+"), lambda w: w != "")
-    rows = staged.where(F.col("title") != NO_DATA)
-    word_tokens = rows.select("title", F.explode(words).alias("token"))
-    related_tokens = rows.select("title", F.explode("top_related_titles").alias("token"))
-    return (word_tokens.unionByName(related_tokens).distinct()
+    # Both kinds come from one pass over the rows, which would otherwise be staged twice.
+    tokens = F.array_union(words, F.coalesce("top_related_titles", F.array().cast("array<string>")))
+    return (staged.where(F.col("title") != NO_DATA).select("title", F.explode(tokens).alias("token")).distinct()
             .groupBy("title").agg(F.collect_list("token").alias("tokens")))
 
 
 def title_clusters(staged: DataFrame, k: int = 20, seed: int = 7, features: int = 1 << 16) -> DataFrame:
     """(title, cluster): k-means over TF-IDF of each title's words and related titles."""
-    prof = _fixed(title_profiles(staged))
+    prof = stored(title_profiles(staged))
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features).transform(prof)
     tfidf = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
-    unit = _fixed(Normalizer(inputCol="tfidf", outputCol="features").transform(tfidf))
+    unit = stored(Normalizer(inputCol="tfidf", outputCol="features").transform(tfidf))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(unit)
     return model.transform(unit).select("title", F.col("cluster").cast("int"))
 
@@ -84,12 +77,12 @@ def related_recommendations(related: DataFrame, k: int = 5, rank: int = 16, seed
     The best ``k`` unlisted titles are among the best k + n of all, n being the titles listed. Job
     titles are asked for in groups of like n (by powers of two), so a long list costs only its own.
     """
-    links = _fixed(related.select("job_title", "related_title").distinct())
+    links = stored(related.select("job_title", "related_title").distinct())
     if links.isEmpty():
         return links.withColumn("score", F.lit(0.0).cast("float"))
     model, jobs, items = _factorise(links, rank, seed)
     reach = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
-    users = _fixed(links.groupBy("job_title").agg(reach.alias("reach")).join(jobs, "job_title"))
+    users = stored(links.groupBy("job_title").agg(reach.alias("reach")).join(jobs, "job_title"))
     recs = [model.recommendForUserSubset(users.where(F.col("reach") == r["reach"]), k + 2 ** r["reach"])
             for r in users.select("reach").distinct().collect()]
     recs = (reduce(DataFrame.unionByName, recs).select("user", F.explode("recommendations").alias("r"))
