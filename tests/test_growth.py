@@ -19,6 +19,11 @@ def test_more_records_are_spread_over_more_tasks(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 41 and found.count() == 200
 
 
+def test_a_task_looks_for_copies_among_few_records(spark):
+    rows = spark.range(400_000).selectExpr("1 AS file_id", "cast(id AS int) AS line_no", "array('x') AS cells")
+    assert audit.distinct_records(rows).rdd.getNumPartitions() >= 8
+
+
 def test_staged_files_need_no_folder_each(spark, scratch):
     landings = [landing(i, f"feed.{i}.csv", ["title"], [[f"Nurse {i}"]]) for i in range(30)]
     files = spark.createDataFrame([f for f, _ in landings], FILES_SCHEMA)
