@@ -20,7 +20,7 @@ def test_more_records_are_spread_over_more_tasks(spark, monkeypatch):
 
 
 def test_a_task_looks_for_copies_among_few_records(spark):
-    rows = spark.range(400_000).selectExpr("1 AS file_id", "cast(id AS int) AS line_no", "array('x') AS cells")
+    rows = spark.range(400_000).selectExpr("id % 2 AS file_id", "cast(id AS int) AS line_no", "array('x') AS cells")
     assert audit.distinct_records(rows).rdd.getNumPartitions() >= 8
 
 
