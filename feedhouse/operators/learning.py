@@ -14,8 +14,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedhouse.functions.text import NO_DATA, WHITESPACE_CLASS_BODY
+from feedhouse.functions.text import WHITESPACE_CLASS_BODY
 from feedhouse.operators.keys import dense_ids
+from feedhouse.operators.staging import named_titles
 from feedhouse.session import stored
 
 
@@ -41,7 +42,7 @@ def title_embeddings(staged: DataFrame, size: int = 16, seed: int = 7) -> DataFr
     Titles that share related titles get similar vectors. A title without any counts as related to
     itself, which puts it near the titles that list it. No titles give no rows.
     """
-    rows = staged.where(F.col("title") != NO_DATA).select(F.col("title").alias("job_title"), "top_related_titles")
+    rows = named_titles(staged, "title", "top_related_titles").withColumnRenamed("title", "job_title")
     listed = F.when(F.size("top_related_titles") > 0, F.col("top_related_titles")).otherwise(F.array("job_title"))
     links = stored(rows.select("job_title", F.explode(listed).alias("related_title")).distinct())
     if links.isEmpty():
@@ -56,7 +57,8 @@ def title_profiles(staged: DataFrame) -> DataFrame:
     words = F.filter(F.split("title", "[" + WHITESPACE_CLASS_BODY + "]+"), lambda w: w != "")
     # Both kinds come from one pass over the rows, which would otherwise be staged twice.
     tokens = F.array_union(words, F.coalesce("top_related_titles", F.array().cast("array<string>")))
-    return (staged.where(F.col("title") != NO_DATA).select("title", F.explode(tokens).alias("token")).distinct()
+    return (named_titles(staged, "title", "top_related_titles")
+            .select("title", F.explode(tokens).alias("token")).distinct()
             .groupBy("title").agg(F.collect_list("token").alias("tokens")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions import text as T
 from feedhouse.operators.audit import LOADED, distinct_records, loaded_files
 from feedhouse.operators.records import attach_files, packed_related, raw_count, raw_title
+from feedhouse.operators.staging import named_titles
 from feedhouse.session import stored
 
 
@@ -189,8 +190,7 @@ def title_word_frequency(staged: DataFrame) -> DataFrame:
     """Per word of cleaned staged titles: staged rows and distinct titles holding it."""
     words = F.array_distinct(F.filter(F.split(F.col("title"), "[" + T.WHITESPACE_CLASS_BODY + "]+"),
                                       lambda w: w != ""))
-    exploded = (staged.where(F.col("title") != T.NO_DATA)
-                .select("title", F.explode(words).alias("word")))
+    exploded = named_titles(staged, "title").select("title", F.explode(words).alias("word"))
     return exploded.groupBy("word").agg(F.count(F.lit(1)).alias("n_rows"),
                                         F.count_distinct("title").alias("n_titles"))
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import glob
 
-from feed_builder import FILES_SCHEMA, ROWS_SCHEMA, landing
+from feed_builder import FILES_SCHEMA, ROWS_SCHEMA, landing, tables
 from pyspark.sql import functions as F
 
-from feedhouse.operators import audit
+from feedhouse.operators import audit, learning
 from feedhouse.operators.similarity import bitmap
+from feedhouse.operators.staging import stage_title_feed
 from feedhouse.streaming import feed_stream as S
 
 
@@ -41,3 +42,11 @@ def test_bitmaps_differ_in_no_more_bits_than_sets_in_elements(spark):
     elements = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
     pairs = a.crossJoin(b).select(bits.alias("bits"), elements.alias("elements"))
     assert pairs.where("bits > elements").count() == 0 and pairs.where("bits > 20").count() > 0
+
+
+def test_learning_does_not_clean_titles_again_to_drop_nameless_rows(spark):
+    landings = [landing(1, "feed.csv", ["title", "top related titles"], [["Nurse", "aide"], ["", "aide"]])]
+    files, rows = tables(spark, landings)
+    profiles = learning.title_profiles(stage_title_feed(audit.file_profile(files, rows), rows))
+    assert "regexp_replace" not in profiles._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["title"] for r in profiles.collect()] == ["nurse"]
