@@ -25,6 +25,14 @@ def test_a_task_looks_for_copies_among_few_records(spark):
     assert audit.distinct_records(rows).rdd.getNumPartitions() >= 8
 
 
+def test_records_for_many_tasks_are_sent_unsorted(spark, monkeypatch):
+    monkeypatch.setattr(audit, "RECORDS_PER_TASK", 1)
+    rows = spark.range(300).selectExpr("id % 2 AS file_id", "cast(id AS int) AS line_no", "array('x') AS cells")
+    assert audit.distinct_records(rows).rdd.getNumPartitions() == 200
+    monkeypatch.setattr(audit, "MOST_RECORDS_PER_TASK", 1)
+    assert audit.distinct_records(rows).rdd.getNumPartitions() == 301
+
+
 def test_staged_files_need_no_folder_each(spark, scratch):
     landings = [landing(i, f"feed.{i}.csv", ["title"], [[f"Nurse {i}"]]) for i in range(30)]
     files = spark.createDataFrame([f for f, _ in landings], FILES_SCHEMA)
