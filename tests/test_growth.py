@@ -33,6 +33,14 @@ def test_records_for_many_tasks_are_sent_unsorted(spark, monkeypatch):
     assert audit.distinct_records(rows).rdd.getNumPartitions() == 301
 
 
+def test_record_widths_of_more_records_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(audit, "MOST_RECORDS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("id % 2 AS file_id", "cast(id div 2 AS int) AS line_no", "array('x') AS cells")
+    widths = audit.record_width_histogram(rows.union(rows))
+    assert ", 41)" in widths._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, widths.collect())) == [(0, 1, 100, 99), (1, 1, 100, 99)]
+
+
 def test_staged_files_need_no_folder_each(spark, scratch):
     landings = [landing(i, f"feed.{i}.csv", ["title"], [[f"Nurse {i}"]]) for i in range(30)]
     files = spark.createDataFrame([f for f, _ in landings], FILES_SCHEMA)
